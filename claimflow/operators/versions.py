@@ -60,7 +60,7 @@ def validity_intervals(
     ``valid_to`` is the next greater ``order_col`` of the same key, or null for
     the current row.  Copies with the same key and time collapse first.
     """
-    versions = latest_per_key(df, [key, order_col], order_col)
+    versions = df.dropDuplicates([key, order_col])
     w = Window.partitionBy(key).orderBy(F.col(order_col))
     return (
         versions.withColumn(valid_to, F.lead(order_col).over(w))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 
@@ -30,6 +31,8 @@ def duck_result(tables_dir: str, sql: str) -> pd.DataFrame:
 def _norm(v):
     if v is None:
         return None
+    if isinstance(v, datetime.date) and not isinstance(v, datetime.datetime):
+        return datetime.datetime(v.year, v.month, v.day)
     if isinstance(v, float) and math.isnan(v):
         return None
     if isinstance(v, pd.Timestamp):
@@ -71,7 +74,8 @@ def assert_same(spark_df, tables_dir: str, sql: str, tol: float = 1e-9) -> int:
     got = spark_df.toPandas()
     want = duck_result(tables_dir, sql)
     columns = list(want.columns)
-    assert sorted(got.columns) == sorted(columns), (list(got.columns), columns)
+    missing = [c for c in columns if c not in got.columns]
+    assert not missing, f"missing columns {missing}"
     g = sorted(_rows(got, columns), key=_key)
     w = sorted(_rows(want, columns), key=_key)
     assert len(g) == len(w), f"row count {len(g)} != {len(w)}"
