@@ -11,7 +11,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimflow.plans import claims_view, enrichment, investigations, reports, windowed
+from claimflow.plans import claims_view, enrichment, exports, investigations, landing_jobs, reports, windowed
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -65,4 +65,15 @@ JOBS: dict[str, Job] = {
     "agent_fraud_rate": investigations.agent_fraud_rate,
     "investigation_outcome_by_rule": investigations.investigation_outcome_by_rule,
     "investigation_turnaround": investigations.investigation_turnaround,
+    "landing_csv_ingest": landing_jobs.landing_csv_ingest,
+    "landing_archive_ingest": landing_jobs.landing_archive_ingest,
+    "landing_directory_listing": landing_jobs.landing_directory_listing,
+    "archive_member_inventory": landing_jobs.archive_member_inventory,
+    "landing_quarantine_summary": landing_jobs.landing_quarantine_summary,
+    "incremental_landing_ingest": landing_jobs.incremental_landing_ingest,
+    "landing_claims_merge": landing_jobs.landing_claims_merge,
+    "current_claims_upsert": landing_jobs.current_claims_upsert,
+    "claims_csv_export": exports.claims_csv_export,
+    "claims_partitioned_write": exports.claims_partitioned_write,
+    "csv_inferred_scan": exports.csv_inferred_scan,
 }
