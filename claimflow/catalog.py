@@ -11,7 +11,17 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimflow.plans import claims_view, enrichment, exports, investigations, landing_jobs, reports, windowed
+from claimflow.plans import (
+    claims_view,
+    enrichment,
+    enrichment_refresh,
+    exports,
+    investigations,
+    landing_jobs,
+    reports,
+    windowed,
+)
+from claimflow.streaming import claims_stream, landing_stream
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -76,4 +86,12 @@ JOBS: dict[str, Job] = {
     "claims_csv_export": exports.claims_csv_export,
     "claims_partitioned_write": exports.claims_partitioned_write,
     "csv_inferred_scan": exports.csv_inferred_scan,
+    "enrichment_incremental_refresh": enrichment_refresh.enrichment_incremental_refresh,
+    "streaming_claim_dedup": claims_stream.streaming_claim_dedup,
+    "streaming_daily_type_counts": claims_stream.streaming_daily_type_counts,
+    "streaming_suspicious_alerts": claims_stream.streaming_suspicious_alerts,
+    "streaming_current_claims_upsert": claims_stream.streaming_current_claims_upsert,
+    "streaming_late_claims_watermark": claims_stream.streaming_late_claims_watermark,
+    "streaming_enrichment_job": claims_stream.streaming_enrichment_job,
+    "streaming_landing_ingest": landing_stream.streaming_landing_ingest,
 }

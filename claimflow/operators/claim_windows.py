@@ -37,6 +37,17 @@ FRAME_30D = (-30 * DAY, -DAY)
 FRAME_3D = (-3 * DAY, -DAY)
 
 
+def group_history(
+    claims: DataFrame, group: Sequence[str] = ("INSURANCE_TYPE",), time_col: str = "TXN_DATE_TIME"
+) -> DataFrame:
+    """Per group: the earliest claim second and the number of null-time claims."""
+    t = epoch_seconds(claims, time_col)
+    return claims.groupBy(*group).agg(
+        F.min(t).alias("__first_t"),
+        F.count_if(t.isNull()).alias("__null_time_rows"),
+    )
+
+
 def claim_window_features(
     claims: DataFrame,
     group: Sequence[str] = ("INSURANCE_TYPE",),
@@ -44,23 +55,29 @@ def claim_window_features(
     amount_col: str = "CLAIM_AMOUNT",
     history_days: int = 30,
     deviation_ratio: float = 0.5,
+    context: DataFrame | None = None,
+    per_group: DataFrame | None = None,
 ) -> DataFrame:
     """Append BASELINE, HISTORY_DAYS, RATIO, CLAIM_DEVIATION, COUNT_30D,
-    COUNT_3D and CLAIM_VELOCITY to every claim row (one row out per row in)."""
+    COUNT_3D and CLAIM_VELOCITY to every claim row (one row out per row in).
+
+    By default the frames and group history come from ``claims`` itself.  An
+    incremental refresh passes ``context`` (claims whose times fill the frames
+    of ``claims``) and ``per_group`` (``group_history`` of all claims).
+    """
     group = list(group)
     t = "__t"
     base = claims.withColumn(t, epoch_seconds(claims, time_col))
+    source = base if context is None else context.withColumn(t, epoch_seconds(context, time_col))
     frames = trailing_sums(
-        base,
+        source,
         group,
         t,
         {"d30": FRAME_30D, "d3": FRAME_3D},
         {"amt": F.col(amount_col).cast("long")},
     )
-    per_group = base.groupBy(*group).agg(
-        F.min(t).alias("__first_t"),
-        F.count_if(F.col(t).isNull()).alias("__null_time_rows"),
-    )
+    if per_group is None:
+        per_group = group_history(claims, group, time_col)
     joined = join_on_keys(join_on_keys(base, frames, [*group, t]), per_group, group)
 
     has_time = F.col(t).isNotNull()

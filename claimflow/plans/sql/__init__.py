@@ -8,14 +8,18 @@ from __future__ import annotations
 
 from importlib import resources
 
+# Jobs whose final table equals another job's result.
+SAME_RESULT = {
+    "enrichment_incremental_refresh": "claims_enrichment_job",
+    "streaming_enrichment_job": "claims_enrichment_job",
+}
+
 
 def reference_sql(name: str) -> str:
+    name = SAME_RESULT.get(name, name)
     return resources.files(__package__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
 
 
 def reference_sql_names() -> list[str]:
-    return sorted(
-        p.name[: -len(".sql")]
-        for p in resources.files(__package__).iterdir()
-        if p.name.endswith(".sql")
-    )
+    files = [p.name[: -len(".sql")] for p in resources.files(__package__).iterdir() if p.name.endswith(".sql")]
+    return sorted(files + [n for n, same in SAME_RESULT.items() if same in files])
