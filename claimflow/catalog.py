@@ -16,6 +16,8 @@ from claimflow.plans import (
     enrichment,
     enrichment_refresh,
     exports,
+    fraud_model,
+    fraud_rings,
     investigations,
     landing_jobs,
     reports,
@@ -94,4 +96,10 @@ JOBS: dict[str, Job] = {
     "streaming_late_claims_watermark": claims_stream.streaming_late_claims_watermark,
     "streaming_enrichment_job": claims_stream.streaming_enrichment_job,
     "streaming_landing_ingest": landing_stream.streaming_landing_ingest,
+    "fraud_ring_components": fraud_rings.fraud_ring_components,
+    "fraud_model_training": fraud_model.fraud_model_training,
+    "fraud_score_batch": fraud_model.fraud_score_batch,
+    "claim_amount_anomaly_clusters": fraud_model.claim_amount_anomaly_clusters,
+    "deviation_summary_by_type_month": windowed.deviation_summary_by_type_month,
+    "validated_column_rename": reports.validated_column_rename,
 }

@@ -453,3 +453,20 @@ def claim_amount_quantiles_by_type(spark: SparkSession, tables_dir: str, accurac
             F.col("__q")[2].alias("P99"),
         )
     )
+
+
+# Renames applied at once: the claim time gets a clearer name, and the premium
+# and claim amount columns swap names.
+CLAIM_RENAMES = {
+    "TXN_DATE_TIME": "CLAIM_TIME",
+    "PREMIUM_AMOUNT": "CLAIM_AMOUNT",
+    "CLAIM_AMOUNT": "PREMIUM_AMOUNT",
+}
+
+
+def validated_column_rename(spark: SparkSession, tables_dir: str, names: dict[str, str] | None = None) -> DataFrame:
+    """All deliveries with several columns renamed at once, positions kept."""
+    from claimflow.functions.columns import rename_columns
+
+    use_utc(spark)
+    return rename_columns(read_table(spark, tables_dir, CLAIMS), CLAIM_RENAMES if names is None else names)
