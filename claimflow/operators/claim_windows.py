@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimflow.functions.timecols import DAY, epoch_seconds
-from claimflow.operators.trailing import join_on_keys, trailing_sums
+from claimflow.operators.trailing import frame_sums, join_on_keys, preaggregate
 
 FRAME_30D = (-30 * DAY, -DAY)
 FRAME_3D = (-3 * DAY, -DAY)
@@ -69,15 +69,14 @@ def claim_window_features(
     t = "__t"
     base = claims.withColumn(t, epoch_seconds(claims, time_col))
     source = base if context is None else context.withColumn(t, epoch_seconds(context, time_col))
-    frames = trailing_sums(
-        source,
-        group,
-        t,
-        {"d30": FRAME_30D, "d3": FRAME_3D},
-        {"amt": F.col(amount_col).cast("long")},
-    )
+    pre = preaggregate(source, group, t, {"amt": F.col(amount_col).cast("long")})
+    frames = frame_sums(pre, group, t, {"d30": FRAME_30D, "d3": FRAME_3D}, ["amt"])
     if per_group is None:
-        per_group = group_history(claims, group, time_col)
+        # Derived from the same pre-aggregate, so its shuffle is reused.
+        per_group = pre.groupBy(*group).agg(
+            F.min(t).alias("__first_t"),
+            F.sum(F.when(F.col(t).isNull(), F.col("__rows")).otherwise(F.lit(0))).alias("__null_time_rows"),
+        )
     joined = join_on_keys(join_on_keys(base, frames, [*group, t]), per_group, group)
 
     has_time = F.col(t).isNotNull()

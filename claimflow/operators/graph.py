@@ -59,7 +59,10 @@ def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
     current = _canonical(edges).checkpoint(eager=True)
     for _ in range(max_rounds):
         nxt = _small_star(_large_star(current)).checkpoint(eager=True)
-        changed = nxt.exceptAll(current).limit(1).count() + current.exceptAll(nxt).limit(1).count()
+        diff = nxt.withColumn("__new", F.lit(True)).join(
+            current.withColumn("__old", F.lit(True)), ["u", "v"], "full_outer"
+        )
+        changed = diff.filter(F.col("__new").isNull() | F.col("__old").isNull()).limit(1).count()
         current = nxt
         if changed == 0:
             break

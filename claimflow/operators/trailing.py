@@ -59,6 +59,36 @@ def range_window(
     return df.withColumns({name: agg.over(w) for name, agg in aggregates.items()})
 
 
+def preaggregate(
+    df: DataFrame,
+    keys: Sequence[str],
+    time_col: str,
+    values: Mapping[str, Column] | None = None,
+) -> DataFrame:
+    """Rows, non-null value counts and value sums per distinct ``(keys, time)``.
+
+    Rows with a null time form their own group.  This is the map-side
+    combinable input of ``frame_sums``; other per-key aggregates (earliest
+    time, null-time rows) can be derived from it without another pass.
+    """
+    values = dict(values or {})
+    return (
+        df.select(*keys, F.col(time_col).alias(time_col), *[c.alias(f"__v_{n}") for n, c in values.items()])
+        .groupBy(*keys, time_col)
+        .agg(
+            F.count(F.lit(1)).alias("__rows"),
+            *[
+                agg
+                for n in values
+                for agg in (
+                    F.count(f"__v_{n}").alias(f"__{n}_count"),
+                    F.sum(f"__v_{n}").alias(f"__{n}_sum"),
+                )
+            ],
+        )
+    )
+
+
 def trailing_sums(
     df: DataFrame,
     keys: Sequence[str],
@@ -67,7 +97,7 @@ def trailing_sums(
     values: Mapping[str, Column] | None = None,
     bucket_width: int | None = None,
 ) -> DataFrame:
-    """Frame counts and sums for every distinct ``(keys, time_col)``.
+    """Frame counts and sums for every distinct non-null ``(keys, time_col)``.
 
     ``frames`` maps a name to inclusive offsets ``(lo, hi)`` with ``lo <= hi``.
     ``values`` maps a name to an integral or decimal column to sum.  The result
@@ -76,45 +106,42 @@ def trailing_sums(
     (their sum, null when there are none).
     """
     values = dict(values or {})
+    pre = preaggregate(df, keys, time_col, values)
+    return frame_sums(pre, keys, time_col, frames, list(values), bucket_width)
+
+
+def frame_sums(
+    pre: DataFrame,
+    keys: Sequence[str],
+    time_col: str,
+    frames: Mapping[str, tuple[int, int]],
+    value_names: Sequence[str] = (),
+    bucket_width: int | None = None,
+) -> DataFrame:
+    """``trailing_sums`` over the output of ``preaggregate``."""
     keys = list(keys)
-    lo_min = min(lo for lo, _ in frames.values())
-    hi_max = max(hi for _, hi in frames.values())
     for lo, hi in frames.values():
         if lo > hi:
             raise ValueError(f"frame lower bound {lo} exceeds upper bound {hi}")
+    lo_min = min(lo for lo, _ in frames.values())
+    hi_max = max(hi for _, hi in frames.values())
     width = int(bucket_width or max(hi_max - lo_min, 1))
-
     t = F.col(time_col)
-    pre = (
-        df.select(*keys, t.alias(time_col), *[c.alias(f"__v_{n}") for n, c in values.items()])
-        .filter(t.isNotNull())
-        .groupBy(*keys, time_col)
-        .agg(
-            F.count(F.lit(1)).alias("__rows"),
-            *[
-                agg
-                for n in values
-                for agg in (
-                    F.count(f"__v_{n}").alias(f"__{n}_count"),
-                    F.sum(f"__v_{n}").alias(f"__{n}_sum"),
-                )
-            ],
-        )
-    )
 
     # A row at s is visible to targets t with t + lo <= s <= t + hi, that is
     # t in [s - hi, s - lo]; copy it into every bucket holding such targets.
     own = F.floor(t / F.lit(width))
     first = F.floor((t - F.lit(hi_max)) / F.lit(width))
     last = F.floor((t - F.lit(lo_min)) / F.lit(width))
-    spread = pre.withColumn("__own", own).withColumn(
-        "__bucket",
-        F.explode(F.sequence(F.least(own, first), F.greatest(own, last))),
+    spread = (
+        pre.filter(t.isNotNull())
+        .withColumn("__own", own)
+        .withColumn("__bucket", F.explode(F.sequence(F.least(own, first), F.greatest(own, last))))
     )
 
     w = Window.partitionBy(*keys, "__bucket").orderBy(t)
     sums = {"rows": "__rows"}
-    for n in values:
+    for n in value_names:
         sums[f"{n}_count"] = f"__{n}_count"
         sums[f"{n}_sum"] = f"__{n}_sum"
     out = {}
@@ -129,7 +156,7 @@ def trailing_sums(
     framed = spread.withColumns(out).filter(F.col("__bucket") == F.col("__own"))
     # A frame without non-null values has a null sum.
     for fname in frames:
-        for n in values:
+        for n in value_names:
             framed = framed.withColumn(
                 f"{fname}_{n}_sum",
                 F.when(F.col(f"{fname}_{n}_count") > 0, F.col(f"{fname}_{n}_sum")),
