@@ -21,6 +21,7 @@ from claimflow.plans import (
     investigations,
     landing_jobs,
     reports,
+    vendor_fraud,
     windowed,
 )
 from claimflow.streaming import claims_stream, landing_stream
@@ -102,4 +103,5 @@ JOBS: dict[str, Job] = {
     "claim_amount_anomaly_clusters": fraud_model.claim_amount_anomaly_clusters,
     "deviation_summary_by_type_month": windowed.deviation_summary_by_type_month,
     "validated_column_rename": reports.validated_column_rename,
+    "vendor_fraud_rate": vendor_fraud.vendor_fraud_rate,
 }
