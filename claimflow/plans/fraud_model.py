@@ -214,11 +214,12 @@ def claim_amount_anomaly_clusters(
             lambda acc, p: acc + (p["x"] - p["c"]) * (p["x"] - p["c"]),
         )
     )
-    with_dist = scored.select("TRANSACTION_ID", "CLUSTER", dist.alias("DISTANCE"))
-    threshold = with_dist.agg(F.percentile_approx("DISTANCE", anomaly_quantile, 10000).alias("t"))
-    return with_dist.join(F.broadcast(threshold), how="left").select(
+    with_dist = scored.select("TRANSACTION_ID", "CLUSTER", dist.alias("DISTANCE")).checkpoint(eager=True)
+    # One number (a distributed approximate quantile) comes back to the driver.
+    threshold = with_dist.agg(F.percentile_approx("DISTANCE", anomaly_quantile, 10000)).first()[0]
+    return with_dist.select(
         "TRANSACTION_ID",
         F.col("CLUSTER").cast("int"),
         "DISTANCE",
-        (F.col("DISTANCE") > F.col("t")).alias("IS_ANOMALY"),
+        (F.col("DISTANCE") > F.lit(threshold)).alias("IS_ANOMALY"),
     )
