@@ -20,6 +20,8 @@ def list_csv_files(spark: SparkSession, directory: str) -> dict[str, str]:
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(directory)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        raise FileNotFoundError(directory)
     found = {}
     for status in fs.listStatus(path):
         name = status.getPath().getName()
