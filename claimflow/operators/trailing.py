@@ -36,6 +36,10 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 
+# Upper bound on how many buckets one pre-aggregated row may be copied into.
+MAX_COPIES = 64
+
+
 def make_window(partition: str, order: str, range_from: int, range_to: int) -> WindowSpec:
     """A range frame over one partition and one ascending order column.
 
@@ -126,6 +130,9 @@ def frame_sums(
     lo_min = min(lo for lo, _ in frames.values())
     hi_max = max(hi for _, hi in frames.values())
     width = int(bucket_width or max(hi_max - lo_min, 1))
+    copies = (hi_max - lo_min) // width + 2
+    if copies > MAX_COPIES:
+        raise ValueError(f"bucket width {width} would copy each row into {copies} buckets")
     t = F.col(time_col)
 
     # A row at s is visible to targets t with t + lo <= s <= t + hi, that is
