@@ -104,4 +104,5 @@ JOBS: dict[str, Job] = {
     "deviation_summary_by_type_month": windowed.deviation_summary_by_type_month,
     "validated_column_rename": reports.validated_column_rename,
     "vendor_fraud_rate": vendor_fraud.vendor_fraud_rate,
+    "agent_deviation_rate": windowed.agent_deviation_rate,
 }
