@@ -105,4 +105,5 @@ JOBS: dict[str, Job] = {
     "validated_column_rename": reports.validated_column_rename,
     "vendor_fraud_rate": vendor_fraud.vendor_fraud_rate,
     "agent_deviation_rate": windowed.agent_deviation_rate,
+    "fraud_score_deciles": fraud_model.fraud_score_deciles,
 }

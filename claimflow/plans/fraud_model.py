@@ -223,3 +223,31 @@ def claim_amount_anomaly_clusters(
         "DISTANCE",
         (F.col("DISTANCE") > F.lit(threshold)).alias("IS_ANOMALY"),
     )
+
+
+def fraud_score_deciles(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
+    """Fraud rate of closed investigations per decile of the learned score.
+
+    Cut points are nine approximate quantiles of the scores of all current
+    claims (nine numbers reach the driver); each labeled claim falls into one
+    decile (1 = lowest scores).  A calibrated score shows rising fraud rates.
+    """
+    from pyspark.ml.feature import Bucketizer
+
+    use_utc(spark)
+    scores = fraud_score_batch(spark, tables_dir, model_path)
+    cuts = scores.agg(F.percentile_approx("FRAUD_SCORE", [i / 10 for i in range(1, 10)], 10000)).first()[0]
+    splits = [float("-inf"), *sorted(set(cuts)), float("inf")]
+    labels = claim_labels(read_table(spark, tables_dir, INVESTIGATIONS))
+    labeled = scores.join(labels, "TRANSACTION_ID", "inner")
+    bucketed = Bucketizer(splits=splits, inputCol="FRAUD_SCORE", outputCol="__bucket").transform(labeled)
+    return (
+        bucketed.groupBy((F.col("__bucket").cast("int") + 1).alias("DECILE"))
+        .agg(
+            F.count(F.lit(1)).alias("LABELED_CLAIMS"),
+            F.count_if("IS_FRAUD").alias("FRAUD_CLAIMS"),
+            F.min("FRAUD_SCORE").alias("MIN_SCORE"),
+            F.max("FRAUD_SCORE").alias("MAX_SCORE"),
+        )
+        .withColumn("FRAUD_RATE", F.col("FRAUD_CLAIMS") / F.col("LABELED_CLAIMS"))
+    )

@@ -56,3 +56,12 @@ def test_distinct_customers_close_and_exact_when_small(spark, tables_mid):
             assert approx[agent] == n
         else:
             assert abs(approx[agent] - n) <= 0.05 * n
+
+
+def test_score_deciles_cover_labeled_claims_and_rise(spark, tables_mid):
+    from claimflow.plans.investigations import labeled_claims
+
+    rows = sorted(fraud_model.fraud_score_deciles(spark, tables_mid).collect(), key=lambda r: r["DECILE"])
+    assert sum(r["LABELED_CLAIMS"] for r in rows) == labeled_claims(spark, tables_mid).count()
+    assert [r["DECILE"] for r in rows] == list(range(1, len(rows) + 1))
+    assert rows[-1]["FRAUD_RATE"] > rows[0]["FRAUD_RATE"]
