@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimflow.plans.landing_jobs import CLAIM_COLUMNS, QUARANTINE_COLUMNS
+from claimflow.plans.landing_jobs import CLAIM_COLUMNS, read_quarantine, read_valid
 from claimflow.session import fresh_dir, join_path, use_utc
 from claimflow.sources import landing as L
 from claimflow.sources.tables import LANDING, read_table
@@ -40,13 +40,11 @@ def run_landing_stream(stream: DataFrame, checkpoint: str, sink: str) -> None:
 
 
 def read_landed_claims(spark: SparkSession, sink: str) -> DataFrame:
-    return spark.read.parquet(sink).filter(F.col("RECORD_STATUS") == "VALID").select(
-        "SOURCE_PATH", "MEMBER_NAME", *CLAIM_COLUMNS
-    )
+    return read_valid(spark, sink).select("SOURCE_PATH", "MEMBER_NAME", *CLAIM_COLUMNS)
 
 
 def read_landed_quarantine(spark: SparkSession, sink: str) -> DataFrame:
-    return spark.read.parquet(sink).filter(F.col("RECORD_STATUS") == "BAD").select(*QUARANTINE_COLUMNS)
+    return read_quarantine(spark, sink)
 
 
 def streaming_landing_ingest(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
