@@ -94,15 +94,25 @@ def _feature_stages() -> list:
 
 
 def train_fraud_model(
-    spark: SparkSession, tables_dir: str, model_path: str, test_fraction: float = 0.2, seed: int = 42
+    spark: SparkSession,
+    tables_dir: str,
+    model_path: str,
+    test_fraction: float = 0.2,
+    seed: int = 42,
+    features: DataFrame | None = None,
 ) -> DataFrame:
-    """Fit the pipeline on labeled claims, save it, report held-out quality."""
+    """Fit the pipeline on labeled claims, save it, report held-out quality.
+
+    ``features`` (from ``claim_features``) may be passed in when the caller
+    has already computed them.
+    """
     labels = claim_labels(read_table(spark, tables_dir, INVESTIGATIONS)).select(
         "TRANSACTION_ID", F.col("IS_FRAUD").cast("double").alias("LABEL")
     )
+    features = claim_features(spark, tables_dir) if features is None else features
     # Written once to the shared checkpoint folder: every pipeline stage reads
     # it instead of recomputing the windowed features.
-    labeled = claim_features(spark, tables_dir).join(labels, "TRANSACTION_ID", "inner").checkpoint(eager=True)
+    labeled = features.join(labels, "TRANSACTION_ID", "inner").checkpoint(eager=True)
     train, test = labeled.randomSplit([1.0 - test_fraction, test_fraction], seed=seed)
     lr = LogisticRegression(featuresCol="FEATURES", labelCol="LABEL", maxIter=100, regParam=0.01, elasticNetParam=0.0)
     model = Pipeline(stages=[*_feature_stages(), lr]).fit(train)
@@ -150,10 +160,12 @@ def fraud_score_batch(
     """
     use_utc(spark)
     root = fresh_dir(spark, "fraud_score_batch")
+    # Features of every current claim, computed once for training and scoring.
+    features = claim_features(spark, tables_dir).checkpoint(eager=True)
     if model_path is None:
         model_path = join_path(root, "model")
-        train_fraud_model(spark, tables_dir, model_path)
-    scores = score_claims(PipelineModel.load(model_path), claim_features(spark, tables_dir))
+        train_fraud_model(spark, tables_dir, model_path, features=features)
+    scores = score_claims(PipelineModel.load(model_path), features)
     out = output_dir or join_path(root, "scores")
     scores.write.mode("errorifexists").parquet(out)
     return spark.read.parquet(out)
