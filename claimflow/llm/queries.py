@@ -6,11 +6,16 @@ document or query with plain columns and digests that two runs can be compared b
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimflow.llm.bpe import decode_texts, encode_texts
 from claimflow.llm.common import digest
 from claimflow.llm.decontamination import contaminated, shared_passages
+from claimflow.llm.jaccard_join import similar_documents
+from claimflow.llm.language import held_out, identify_languages, learn_languages
 from claimflow.llm.secrets import find_secrets
 from claimflow.llm.sharding import shard_records
 from claimflow.sources.tables import read_table
@@ -49,3 +54,24 @@ def linked_secret_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
         digest(written(strong)).alias("base_sha256"),
         F.array_join(written(F.col("spans")), ",").alias("spans"),
     )
+
+
+def bpe_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's token ids, and the text that they decode to, as digests."""
+    tokenizer = f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json"
+    texts = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    encoded = encode_texts(texts, tokenizer).select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), "ids")
+    return decode_texts(encoded, tokenizer).select("doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def language_identification(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of each document, from a model that a third of the documents had no part in."""
+    docs = read_table(spark, tables_dir, "documents")
+    model = learn_languages(docs.filter(~held_out(F.col("doc_id"))))
+    found = identify_languages(docs, model)
+    return found.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "lang_pred", "score")
+
+
+def jaccard_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that are connected by a Jaccard similarity of word shingles of 0.9 or more."""
+    return similar_documents(read_table(spark, tables_dir, "documents"))
