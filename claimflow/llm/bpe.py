@@ -14,6 +14,7 @@ from __future__ import annotations
 import codecs
 import json
 from collections.abc import Callable, Iterator
+from functools import cache
 from heapq import heapify, heappop, heappush
 
 import pyarrow as pa
@@ -33,6 +34,7 @@ CUT = regex.compile(rf"(?<=[^{BLANK}]) (?=[^{BLANK}])")
 UNEVEN = regex.compile(rf"^ | $| [{BLANK}]|[{BLANK}] ")
 CHUNK_CHARS = 1 << 16
 KEPT = 300_000
+NEVER = 1 << 63
 
 
 def byte_symbols() -> dict[str, int]:
@@ -57,6 +59,7 @@ class Vocabulary:
         for rank, merge in enumerate(read["model"]["merges"]):
             left, right = map(raw, merge.split(" ") if isinstance(merge, str) else merge)
             self.merges[ids[left], ids[right]] = (rank, ids[left + right])
+        self.order = {pair: rank << 32 | whole for pair, (rank, whole) in self.merges.items()}
         self.special = {t["content"]: t["id"] for t in read.get("added_tokens", [])}
         self.token |= {i: content.encode() for content, i in self.special.items()}
         self.lookahead = self._lookahead()
@@ -86,13 +89,17 @@ class Vocabulary:
         """Tokens of one piece: the earliest merge in the list first, leftmost first among equals."""
         tokens = [self.first[b] for b in data]
         merges = self.merges
-        if len(tokens) <= 32:
-            while len(tokens) > 1:
-                found = [(merges[pair][0], i) for i, pair in enumerate(zip(tokens, tokens[1:])) if pair in merges]
-                if not found:
-                    break
-                i = min(found)[1]
-                tokens[i : i + 2] = [merges[tokens[i], tokens[i + 1]][1]]
+        if len(tokens) <= 64:
+            order = self.order
+            waiting = [order.get(pair, NEVER) for pair in zip(tokens, tokens[1:])]
+            while waiting and (best := min(waiting)) != NEVER:
+                i = waiting.index(best)
+                tokens[i : i + 2] = [best & 0xFFFFFFFF]
+                del waiting[i]
+                if i:
+                    waiting[i - 1] = order.get((tokens[i - 1], tokens[i]), NEVER)
+                if i < len(waiting):
+                    waiting[i] = order.get((tokens[i], tokens[i + 1]), NEVER)
             return tokens
         after = [*range(1, len(tokens)), -1]
         before = [*range(-1, len(tokens) - 1)]
@@ -146,13 +153,15 @@ class Encoder:
 
     def __init__(self, vocabulary: Vocabulary) -> None:
         self.vocabulary = vocabulary
-        self.stretches = _Stretches(self._stretch)
+        self.stretches, self.pieces = _Stretches(self._stretch), _Stretches(self._piece)
         special = sorted(vocabulary.special, key=len, reverse=True)
         self.special = regex.compile("(" + "|".join(map(regex.escape, special)) + ")") if special else None
 
     def _stretch(self, text: str) -> str:
-        encode = self.vocabulary.encode_piece
-        return ",".join(str(t) for piece in PIECES.finditer(text) for t in encode(piece[0].encode()))
+        return ",".join([self.pieces[piece] for piece in PIECES.findall(text)])
+
+    def _piece(self, piece: str) -> str:
+        return ",".join(map(str, self.vocabulary.encode_piece(piece.encode())))
 
     def _plain(self, text: str) -> Iterator[str]:
         """Ids of a text without special tokens, a chunk at a time."""
@@ -172,7 +181,7 @@ class Encoder:
             at = end
 
     def __call__(self, text: str) -> str:
-        if not self.special or not self.special.search(text):
+        if not any(token in text for token in self.vocabulary.special):
             return ",".join(self._plain(text))
         return ",".join(
             ids
@@ -212,6 +221,17 @@ def _vocabulary(df: DataFrame, path: str):
     return spark.sparkContext.broadcast(spark.read.text(location, wholetext=True).head()[0])
 
 
+@cache
+def _encoder(source: str) -> Encoder:
+    """One per worker process, so that later tasks find the stretches of earlier ones."""
+    return Encoder(Vocabulary(source))
+
+
+@cache
+def _decoder(source: str) -> Decoder:
+    return Decoder(Vocabulary(source))
+
+
 def encode_texts(docs: DataFrame, tokenizer: str, text: str = "text", ids: str = "ids") -> DataFrame:
     """``docs`` with ``ids``, the text's token ids in decimal joined by commas, and ``n_tokens``.
 
@@ -224,7 +244,7 @@ def encode_texts(docs: DataFrame, tokenizer: str, text: str = "text", ids: str =
     schema = kept.select("*", F.lit("").alias("__ids"), F.lit(0).cast("long").alias("__n")).schema
 
     def encode(batches):
-        encoder = Encoder(Vocabulary(source.value))
+        encoder = _encoder(source.value)
         for batch in batches:
             found = [encoder(t) if t else "" for t in batch.column(text).to_pylist()]
             counts = [f.count(",") + 1 if f else 0 for f in found]
@@ -243,7 +263,7 @@ def decode_texts(encoded: DataFrame, tokenizer: str, ids: str = "ids", text: str
     schema = kept.drop(ids).select("*", F.lit("").alias("__text")).schema
 
     def decode(batches):
-        decoder = Decoder(Vocabulary(source.value))
+        decoder = _decoder(source.value)
         for batch in batches:
             found = pa.array([decoder(i) if i else "" for i in batch.column(ids).to_pylist()], pa.string())
             rest = [n for n in batch.schema.names if n != ids]
