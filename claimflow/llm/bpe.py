@@ -33,7 +33,7 @@ PIECES = regex.compile(
 CUT = regex.compile(rf"(?<=[^{BLANK}]) (?=[^{BLANK}])")
 UNEVEN = regex.compile(rf"^ | $| [{BLANK}]|[{BLANK}] ")
 CHUNK_CHARS = 1 << 16
-KEPT = 300_000
+KEPT = 200_000
 NEVER = 1 << 63
 
 

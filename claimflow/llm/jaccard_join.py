@@ -1,7 +1,9 @@
 """Documents whose sets of word shingles are alike, found exactly in the metric space of Jaccard distance.
 
-1.  Every document names its first shingles in one fixed order, rare ones first: as many as it can
-    lose and still be alike.  Two like documents name a common one.
+1.  Every document names its first shingles in one order for all: as many as it can lose and still be
+    alike, and one more.  Two like documents name a common one.  A fifth of all shingles, picked by
+    their hash, come first in that order, and the rarest of them before all, so that few documents
+    name the same shingle without cause; only that fifth has to be counted.
 2.  The first document of each named shingle is a pivot.  It gathers the documents that name the
     shingle, so like documents always meet at a pivot.
 3.  Within a pivot's region, further pivots divide the documents into Voronoi regions.  Who lies
@@ -19,6 +21,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import Window as W
 
 from claimflow.llm.byte_text import ASCII_LOWER, SYMBOLS, SpanHasher, blocks, bound_batches, mix, word_spans
 from claimflow.llm.common import stored
@@ -26,9 +29,8 @@ from claimflow.operators.graph import connected_components
 
 WORDS = 3
 ALIKE = 90
-#: A shingle in more than this share of documents counts as frequent. There are at most as many of
-#: them as a mean document has shingles, divided by this.
-FREQUENT = 0.0005
+#: Shingles with a hash below this come first and are counted.
+COUNTED = -(2**63) + 2**64 // 5
 REGION_SHINGLES = 1_000_000
 SMALL = 32
 PIVOTS = 8
@@ -65,31 +67,13 @@ class Shingler:
         return owner[new], joined[new]
 
 
-def _frequent(texts: DataFrame, words: int, share: float) -> np.ndarray:
-    """Shingles in more than ``share`` of the documents, as far as they also repeat within blocks.
-
-    They only decide the order in which shingles are named, so that few documents meet without cause."""
-
-    def count(batches):
-        shingles = Shingler(words)
-        for batch in batches:
-            for _, data, offsets in blocks(batch.column("text")):
-                found, n = np.unique(shingles(data, offsets)[1], return_counts=True)
-                often = n > max(2, share * (len(offsets) - 1))
-                yield pa.RecordBatch.from_arrays([pa.array(found[often]), pa.array(n[often], pa.int64())], ["shingle", "n"])
-
-    total = texts.count()
-    found = texts.select("text").mapInArrow(count, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
-    return np.sort(found.filter(F.col("n") > share * total).select("shingle").toPandas()["shingle"].to_numpy(np.int64))
-
-
-def _profiles(texts: DataFrame, words: int, alike: int, frequent: np.ndarray) -> DataFrame:
+def _profiles(texts: DataFrame, words: int, alike: int) -> DataFrame:
     """Per document its key, ``same`` (a digest of the text), ``n`` shingles, ``a`` and ``b`` (which
-    agree for equal sets) and the shingles that it names."""
-    often = texts.sparkSession.sparkContext.broadcast(frequent)
+    agree for equal sets), ``most`` that it may name, and those to choose from, of which ``counted``
+    are counted."""
 
     def profile(batches):
-        shingles, common = Shingler(words), often.value
+        shingles = Shingler(words)
         for batch in batches:
             for row, data, offsets in blocks(batch.column("text")):
                 size = len(offsets) - 1
@@ -101,9 +85,9 @@ def _profiles(texts: DataFrame, words: int, alike: int, frequent: np.ndarray) ->
                 if len(found):
                     a[n > 0] = np.add.reduceat(mix(found.view(np.uint64)), filled)
                     b[n > 0] = np.bitwise_xor.reduceat(mix(found.view(np.uint64) + np.uint64(1)), filled)
-                late = np.isin(found, common, kind="sort") if len(common) else np.zeros(len(found), bool)
-                order = np.lexsort((found, late, owner))
-                named = n - (n * alike + 99) // 100 + (n > 0)
+                most = n - (n * alike + 99) // 100 + (n > 0)
+                counted = np.bincount(owner[found < COUNTED], minlength=size)
+                named = np.maximum(counted, most)
                 taken = np.arange(len(found)) - first[owner] < named[owner]
                 part = batch.slice(row, size)
                 yield pa.RecordBatch.from_arrays(
@@ -113,13 +97,34 @@ def _profiles(texts: DataFrame, words: int, alike: int, frequent: np.ndarray) ->
                         pa.array(n, pa.int64()),
                         pa.array(a.view(np.int64)),
                         pa.array(b.view(np.int64)),
-                        pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(named)]), pa.int32()), pa.array(found[order][taken])),
+                        pa.array(most, pa.int64()),
+                        pa.array(counted, pa.int64()),
+                        pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(named)]), pa.int32()), pa.array(found[taken])),
                     ],
-                    ["key", "same", "n", "a", "b", "named"],
+                    ["key", "same", "n", "a", "b", "most", "counted", "named"],
                 )
 
     kind = texts.schema["key"].dataType.simpleString()
-    return texts.mapInArrow(profile, f"key {kind}, same string, n long, a long, b long, named array<long>")
+    return texts.mapInArrow(profile, f"key {kind}, same string, n long, a long, b long, most long, counted long, named array<long>")
+
+
+def _regions(classes: DataFrame) -> DataFrame:
+    """Which documents (``row``, ``n``) meet at which ``pivot``.
+
+    Shingles that only one document has come first and bring no one together, so it is enough to know
+    how many of them there are."""
+    could = classes.select("row", "n", "most", "counted", F.posexplode("named").alias("at", "shingle"))
+    lists = could.groupBy("shingle").agg(F.min("row").alias("pivot"), F.count("*").alias("rows")).filter("rows > 1")
+    shared = could.join(stored(lists, "pivots"), "shingle").withColumn("low", F.col("at") < F.col("counted"))
+    own = W.partitionBy("row")
+    alone = F.col("counted") - F.count(F.when(F.col("low"), 1)).over(own)
+    turn = F.row_number().over(own.orderBy(F.desc("low"), "rows", "shingle"))
+    return (
+        shared.withColumns({"alone": alone, "turn": turn})
+        .filter(~F.col("low") | (F.col("turn") + F.col("alone") <= F.col("most")))
+        .select("pivot", "row", "n")
+        .distinct()
+    )
 
 
 def _sets(texts: DataFrame, words: int) -> DataFrame:
@@ -205,7 +210,7 @@ def _links(regions: DataFrame, alike: int) -> DataFrame:
     return regions.select("held").mapInArrow(join, "u long, v long")
 
 
-def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", words: int = WORDS, alike: int = ALIKE, frequent: float = FREQUENT) -> DataFrame:
+def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", words: int = WORDS, alike: int = ALIKE) -> DataFrame:
     """One row per document: its key, ``n_shingles`` and ``component_id``, the least key of the documents
     that it is connected with by links.
 
@@ -216,15 +221,10 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
     spark = docs.sparkSession
     bound_batches(spark)
     texts = docs.select(F.col(key).alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text")).withColumn("same", F.md5("text"))
-    profiles = stored(
-        _profiles(texts, words, alike, _frequent(texts, words, frequent)).withColumn("row", F.monotonically_increasing_id()), "profiles"
-    )
-    classes = stored(
-        profiles.filter("n > 0").groupBy("a", "b", "n").agg(F.min_by(F.struct("row", "key", "same", "named"), "row").alias("first")), "classes"
-    )
-    named = classes.select("first.row", "n", F.explode("first.named").alias("shingle"))
-    pivots = named.groupBy("shingle").agg(F.min("row").alias("pivot"), F.count("*").alias("rows")).filter("rows > 1").select("shingle", "pivot")
-    members = stored(named.join(stored(pivots, "pivots"), "shingle").select("pivot", "row", "n").distinct(), "regions")
+    profiles = stored(_profiles(texts, words, alike).withColumn("row", F.monotonically_increasing_id()), "profiles")
+    first = F.min_by(F.struct("row", "key", "same", "most", "counted", "named"), "row").alias("first")
+    classes = stored(profiles.filter("n > 0").groupBy("a", "b", "n").agg(first), "classes")
+    members = stored(_regions(classes.select("n", "first.*")), "regions")
     cuts = members.groupBy("pivot").agg(F.ceil(F.sum("n") / REGION_SHINGLES).cast("int").alias("cuts"), F.count("*").alias("rows"))
     own = F.pmod(F.xxhash64("row"), F.col("cuts")).cast("int")
     placed = (
@@ -233,8 +233,8 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
         .select("pivot", "row", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
     )
     needed = members.select("row").distinct().join(classes.select("first.row", "first.key", "first.same"), "row")
-    held = texts.join(needed.withColumnRenamed("key", "its"), "same").filter(F.col("key").eqNullSafe(F.col("its"))).select("row", "text")
-    sets = stored(_sets(held, words), "sets").dropDuplicates(["row"])
+    held = texts.join(needed.withColumnRenamed("key", "its"), "same").filter(F.col("key").eqNullSafe(F.col("its"))).dropDuplicates(["same"])
+    sets = stored(_sets(held, words), "sets")
     regions = placed.join(sets, "row").groupBy("pivot", "i", "j").agg(F.collect_list(F.struct("row", "shingles")).alias("held"))
     links = stored(_links(regions, alike), "links")
     joined = connected_components(links.select(F.col("u").cast("string").alias("u"), F.col("v").cast("string").alias("v")))

@@ -16,6 +16,10 @@ from claimflow.llm.common import digest
 from claimflow.llm.decontamination import contaminated, shared_passages
 from claimflow.llm.jaccard_join import similar_documents
 from claimflow.llm.language import held_out, identify_languages, learn_languages
+from claimflow.llm.line_dedup import delete_shared_lines
+from claimflow.llm.neighbours import nearest
+from claimflow.llm.perplexity import judge_quality
+from claimflow.llm.pseudo_likelihood import score_texts, train
 from claimflow.llm.secrets import find_secrets
 from claimflow.llm.sharding import shard_records
 from claimflow.sources.tables import read_table
@@ -75,3 +79,26 @@ def language_identification(spark: SparkSession, tables_dir: str) -> DataFrame:
 def jaccard_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that are connected by a Jaccard similarity of word shingles of 0.9 or more."""
     return similar_documents(read_table(spark, tables_dir, "documents"))
+
+
+def aligned_line_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document without the passages that earlier documents have, and which documents those are."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return delete_shared_lines(docs).select("doc_id", "text", "n_deleted", "earlier")
+
+
+def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest vectors to each one whose id is divisible by 20."""
+    return nearest(read_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def trusted_text_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Perplexity of each document under a model of those labelled good and not toxic, and the verdict."""
+    labels = read_table(spark, tables_dir, "labels")
+    return judge_quality(read_table(spark, tables_dir, "documents"), labels.filter("quality = 1 and toxic = 0"))
+
+
+def masked_likelihood(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The pseudo-likelihood of each document under a network taught with all of them."""
+    docs = read_table(spark, tables_dir, "documents")
+    return score_texts(docs, train(docs))
