@@ -64,7 +64,7 @@ def patience(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
         ends, chain, before = [], [], {}
         for a, b in sorted(p for p in pairs if here[p[0]] == there[p[1]] == 1):
             i = bisect_left(ends, b)
-            ends[i:], chain[i:] = [b, *ends[i + 1 :]], [(a, b), *chain[i + 1 :]]
+            ends[i : i + 1], chain[i : i + 1] = [b], [(a, b)]
             before[a, b] = chain[i - 1] if i else None
         step, anchors = chain[-1] if chain else None, []
         while step:

@@ -20,9 +20,9 @@ from pyspark.sql import functions as F
 
 from claimflow.llm.common import stored
 
-TABLES = 8
+TABLES = 3
 #: Share of the buckets of a table that a query looks into.
-PROBED = 0.4
+PROBED = 0.3
 #: Vectors and queries in one task's matrix product.
 PART = 4096
 
