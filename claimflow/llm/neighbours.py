@@ -32,7 +32,7 @@ def hadamard(x: np.ndarray) -> np.ndarray:
     width = x.shape[1]
     step = 1
     while step < width:
-        pairs = x.reshape(len(x), -1, 2, step)
+        pairs = x.reshape(len(x), width // (2 * step), 2, step)
         x = np.stack([pairs[:, :, 0] + pairs[:, :, 1], pairs[:, :, 0] - pairs[:, :, 1]], axis=2).reshape(len(x), width)
         step *= 2
     return x / math.sqrt(width)
