@@ -49,25 +49,23 @@ def _small_star(edges: DataFrame) -> DataFrame:
     )
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+def _fingerprint(edges: DataFrame) -> tuple:
+    """Equal for equal edge sets, and in practice only for those."""
+    return tuple(edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).head())
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
     """``(node, component)`` for every node that has an edge.
 
     ``edges`` has string columns ``u`` and ``v``; the component is the least
     node id in the node's component.  The edge set is checkpointed each round
-    (requires a checkpoint folder on the session).
+    (requires a checkpoint folder on the session), until a round changes nothing.
     """
     current = _canonical(edges).checkpoint(eager=True)
-    for _ in range(max_rounds):
-        nxt = _small_star(_large_star(current)).checkpoint(eager=True)
-        diff = nxt.withColumn("__new", F.lit(True)).join(
-            current.withColumn("__old", F.lit(True)), ["u", "v"], "full_outer"
-        )
-        changed = diff.filter(F.col("__new").isNull() | F.col("__old").isNull()).limit(1).count()
-        current = nxt
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
+    before, now = None, _fingerprint(current)
+    while now != before:
+        current = _small_star(_large_star(current)).checkpoint(eager=True)
+        before, now = now, _fingerprint(current)
     nodes = edges.select(F.col("u").alias("node")).unionByName(edges.select(F.col("v").alias("node"))).distinct()
     labels = current.groupBy("u").agg(F.min("v").alias("component"))
     return (

@@ -70,7 +70,7 @@ def duplicate_delivery_report(spark: SparkSession, tables_dir: str) -> DataFrame
             F.countDistinct("LOADED_AT").alias("VERSIONS"),
             F.min("LOADED_AT").alias("FIRST_LOADED_AT"),
             F.max("LOADED_AT").alias("LAST_LOADED_AT"),
-            (F.countDistinct("CLAIM_STATUS") > 1).alias("STATUS_CHANGED"),
+            F.coalesce(F.min("CLAIM_STATUS") != F.max("CLAIM_STATUS"), F.lit(False)).alias("STATUS_CHANGED"),
         )
         .filter(F.col("DELIVERIES") >= 2)
         .withColumn("EXACT_REPEATS", F.col("DELIVERIES") - F.col("VERSIONS"))
@@ -159,7 +159,7 @@ def agent_record_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
             F.countDistinct("LOADED_AT").alias("VERSIONS"),
             F.coalesce(F.max(F.col("AGENT_NAME").rlike(r"^\s|\s$")), F.lit(False)).alias("NAME_BLANKS"),
             F.coalesce(F.max(state != F.upper(state)), F.lit(False)).alias("STATE_NOT_UPPER"),
-            (F.countDistinct(F.upper(state)) > 1).alias("STATE_CHANGED"),
+            F.coalesce(F.min(F.upper(state)) != F.max(F.upper(state)), F.lit(False)).alias("STATE_CHANGED"),
         )
         .filter(
             (F.col("VERSIONS") > 1) | F.col("NAME_BLANKS") | F.col("STATE_NOT_UPPER") | F.col("STATE_CHANGED")

@@ -18,5 +18,12 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(join_path(tables_dir, f"{name}.parquet"))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder, in any file system that Spark reads."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = location.getFileSystem(spark._jsc.hadoopConfiguration())
+    return files.exists(location) and files.getFileStatus(location).isDirectory()
+
+
 def read_tables(spark: SparkSession, tables_dir: str, *names: str) -> dict[str, DataFrame]:
     return {name: read_table(spark, tables_dir, name) for name in names}

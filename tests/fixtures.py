@@ -4,30 +4,30 @@ from __future__ import annotations
 
 import datetime as dt
 
-# Daily closing prices of three stocks on five dates ten days apart, one market
-# per stock; a small table for profile, rename and range-frame checks.
-STOCK_PRICES = {
-    ("ABC Corp", "NYSE"): [100.25, 95.20, 105.80, 110.50, 115.75],
-    ("DEF Ltd", "LSE"): [50.75, 55.40, 60.20, 68.75, 75.30],
-    ("XYZ Inc", "NASDAQ"): [75.50, 80.10, 92.40, 102.60, 112.20],
+# Made-up water levels at three gauges, one per river, read once a week; a
+# small table for profile, rename and range-frame checks.
+GAUGE_LEVELS = {
+    ("Quay", "Oder"): [8.0, 6.0, 7.0, 9.0],
+    ("Bridge", "Isar"): [2.0, 4.0, 6.0, 1.0],
+    ("Lock", "Elbe"): [1.5, 2.5, 3.5, 4.5],
 }
-STOCK_DATES = [dt.date(2023, 1, 1) + dt.timedelta(days=10 * i) for i in range(5)]
+GAUGE_DATES = [dt.date(2024, 3, 1) + dt.timedelta(weeks=i) for i in range(4)]
 
-# Expected mean close over days -20 to -1 for each market, per date.
-STOCK_TRAILING_20D = {
-    "NYSE": [None, 100.25, 97.725, 100.5, 108.15],
-    "LSE": [None, 50.75, 53.075, 57.8, 64.475],
-    "NASDAQ": [None, 75.5, 77.8, 86.25, 97.5],
+# Mean level over days -20 to -1 per river and date, worked out by hand: at most the two readings before.
+GAUGE_TRAILING_20D = {
+    "Oder": [None, 8.0, 7.0, 6.5],
+    "Isar": [None, 2.0, 3.0, 5.0],
+    "Elbe": [None, 1.5, 2.0, 3.0],
 }
 
 
-def stock_frame(spark):
+def gauge_frame(spark):
     rows = [
-        (name, market, price, STOCK_DATES[i])
-        for (name, market), prices in STOCK_PRICES.items()
-        for i, price in enumerate(prices)
+        (name, river, level, GAUGE_DATES[i])
+        for (name, river), levels in GAUGE_LEVELS.items()
+        for i, level in enumerate(levels)
     ]
-    return spark.createDataFrame(rows, "stock_name string, market string, close_price double, date date")
+    return spark.createDataFrame(rows, "station string, river string, level double, date date")
 
 
 CLAIM_SCHEMA = (

@@ -8,28 +8,28 @@ from pyspark.sql import functions as F
 
 from claimflow.operators.claim_windows import claim_window_features
 from claimflow.operators.trailing import make_window, range_window, trailing_sums
-from tests.fixtures import STOCK_DATES, STOCK_TRAILING_20D, stock_frame
+from tests.fixtures import GAUGE_DATES, GAUGE_TRAILING_20D, gauge_frame
 
 
 def test_range_window_trailing_20_days_on_stock_prices(spark):
-    df = stock_frame(spark).withColumn("day", F.unix_date("date"))
-    out = range_window(df, "market", "day", -20, -1, {"avg20": F.avg("close_price")})
-    got = {(r["market"], r["date"]): r["avg20"] for r in out.collect()}
-    for market, expected in STOCK_TRAILING_20D.items():
-        for day, value in zip(STOCK_DATES, expected):
+    df = gauge_frame(spark).withColumn("day", F.unix_date("date"))
+    out = range_window(df, "river", "day", -20, -1, {"avg20": F.avg("level")})
+    got = {(r["river"], r["date"]): r["avg20"] for r in out.collect()}
+    for river, expected in GAUGE_TRAILING_20D.items():
+        for day, value in zip(GAUGE_DATES, expected):
             if value is None:
-                assert got[(market, day)] is None
+                assert got[(river, day)] is None
             else:
-                assert got[(market, day)] == pytest.approx(value)
+                assert got[(river, day)] == pytest.approx(value)
 
 
 def test_make_window_errors_surface_on_use(spark):
-    df = stock_frame(spark).withColumn("day", F.unix_date("date"))
-    w = make_window("market", "day", 5, 2)
+    df = gauge_frame(spark).withColumn("day", F.unix_date("date"))
+    w = make_window("river", "day", 5, 2)
     with pytest.raises(AnalysisException):
-        df.select(F.avg("close_price").over(w)).collect()
+        df.select(F.avg("level").over(w)).collect()
     with pytest.raises(AnalysisException):
-        df.select(F.avg("close_price").over(make_window("nope", "day", -1, 0))).collect()
+        df.select(F.avg("level").over(make_window("nope", "day", -1, 0))).collect()
 
 
 def _brute(rows, lo, hi):
