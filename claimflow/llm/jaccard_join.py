@@ -1,9 +1,9 @@
 """Documents whose sets of word shingles are alike, found exactly in the metric space of Jaccard distance.
 
 1.  Every document names its first shingles in one order for all: as many as it can lose and still be
-    alike, and one more.  Two like documents name a common one.  A fifth of all shingles, picked by
+    alike, and one more.  Two like documents name a common one.  A sixth of all shingles, picked by
     their hash, come first in that order, and the rarest of them before all, so that few documents
-    name the same shingle without cause; only that fifth has to be counted.
+    name the same shingle without cause; only that sixth has to be counted.
 2.  The first document of each named shingle is a pivot.  It gathers the documents that name the
     shingle, so like documents always meet at a pivot.
 3.  Within a pivot's region, further pivots divide the documents into Voronoi regions.  Who lies
@@ -30,7 +30,7 @@ from claimflow.operators.graph import connected_components
 WORDS = 3
 ALIKE = 90
 #: Shingles with a hash below this come first and are counted.
-COUNTED = -(2**63) + 2**64 // 5
+COUNTED = -(2**63) + 2**64 // 6
 REGION_SHINGLES = 1_000_000
 SMALL = 32
 PIVOTS = 8
@@ -113,15 +113,19 @@ def _regions(classes: DataFrame) -> DataFrame:
 
     Shingles that only one document has come first and bring no one together, so it is enough to know
     how many of them there are."""
-    could = classes.select("row", "n", "most", "counted", F.posexplode("named").alias("at", "shingle"))
-    lists = could.groupBy("shingle").agg(F.min("row").alias("pivot"), F.count("*").alias("rows")).filter("rows > 1")
-    shared = could.join(stored(lists, "pivots"), "shingle").withColumn("low", F.col("at") < F.col("counted"))
+    low = (F.col("at") < F.col("counted")).cast("long")
+    # One number for the document and whether the shingle is a counted one keeps the largest shuffle small.
+    could = classes.select("row", "counted", F.posexplode("named").alias("at", "shingle")).select("shingle", (F.col("row") * 2 + low).alias("code"))
+    lists = could.groupBy("shingle").agg(F.min("code").alias("pivot"), F.count("*").alias("rows")).filter("rows > 1")
+    shared = could.join(stored(lists, "pivots"), "shingle").select(
+        F.shiftright("code", 1).alias("row"), (F.col("code") % 2).alias("low"), F.shiftright("pivot", 1).alias("pivot"), "rows", "shingle"
+    )
     own = W.partitionBy("row")
-    alone = F.col("counted") - F.count(F.when(F.col("low"), 1)).over(own)
-    turn = F.row_number().over(own.orderBy(F.desc("low"), "rows", "shingle"))
+    met, turn = F.sum("low").over(own), F.row_number().over(own.orderBy(F.desc("low"), "rows", "shingle"))
     return (
-        shared.withColumns({"alone": alone, "turn": turn})
-        .filter(~F.col("low") | (F.col("turn") + F.col("alone") <= F.col("most")))
+        shared.withColumns({"met": met, "turn": turn})
+        .join(classes.select("row", "n", "most", "counted"), "row")
+        .filter((F.col("low") == 0) | (F.col("turn") + F.col("counted") - F.col("met") <= F.col("most")))
         .select("pivot", "row", "n")
         .distinct()
     )
@@ -233,7 +237,7 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
         .select("pivot", "row", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
     )
     needed = members.select("row").distinct().join(classes.select("first.row", "first.key", "first.same"), "row")
-    held = texts.join(needed.withColumnRenamed("key", "its"), "same").filter(F.col("key").eqNullSafe(F.col("its"))).dropDuplicates(["same"])
+    held = texts.hint("merge").join(needed.withColumnRenamed("key", "its"), "same").filter(F.col("key").eqNullSafe(F.col("its"))).dropDuplicates(["same"])
     sets = stored(_sets(held, words), "sets")
     regions = placed.join(sets, "row").groupBy("pivot", "i", "j").agg(F.collect_list(F.struct("row", "shingles")).alias("held"))
     links = stored(_links(regions, alike), "links")

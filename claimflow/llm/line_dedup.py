@@ -161,7 +161,7 @@ def delete_shared_lines(docs: DataFrame, key: str = "doc_id", text: str = "text"
     """
     cuts = stored(shared_blocks(docs, key, text, least), "cuts").withColumnsRenamed({"key": "__key", "blocks": "__blocks", "earlier": "__earlier"})
     kept = docs.drop("n_deleted", "earlier")
-    joined = kept.join(cuts, F.coalesce(F.col(key).cast("long"), F.lit(LAST)) == F.col("__key"), "left").drop("__key")
+    joined = kept.hint("merge").join(cuts, F.coalesce(F.col(key).cast("long"), F.lit(LAST)) == F.col("__key"), "left").drop("__key")
     schema = joined.withColumn("__n", F.lit(0).cast("long")).drop("__blocks").schema
 
     def cut(batches):
