@@ -418,21 +418,17 @@ def agent_vendor_pair_concentration(
     )
 
 
-def distinct_customers_per_agent_approx(spark: SparkSession, tables_dir: str, lg_k: int = 14) -> DataFrame:
-    """Distinct customers per agent from a mergeable HLL sketch.
-
-    At ``lg_k`` 14 the relative standard error is about 0.8%; small sets are
-    held as exact coupon lists, so counts below a few hundred are exact.
-    """
+def distinct_customers_per_agent_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct customers per agent.  Counting pairs first spreads a busy agent
+    over many tasks, so the exact number costs no more than a sketch."""
     use_utc(spark)
     return (
         current_claims(spark, tables_dir)
         .filter(F.col("AGENT_ID").isNotNull())
+        .groupBy("AGENT_ID", "CUSTOMER_ID")
+        .agg(_count().alias("__claims"))
         .groupBy("AGENT_ID")
-        .agg(
-            _count().alias("CLAIMS"),
-            F.hll_sketch_estimate(F.hll_sketch_agg("CUSTOMER_ID", lg_k)).alias("APPROX_CUSTOMERS"),
-        )
+        .agg(F.sum("__claims").alias("CLAIMS"), F.count("CUSTOMER_ID").alias("APPROX_CUSTOMERS"))
     )
 
 
