@@ -18,9 +18,10 @@ Claims with a null time are a frame of their own: both counts are the number
 of the group's claims with a null time (so the velocity is 1.0), and the
 deviation inputs are null (flag -1).
 
-All frames come from one ``trailing_sums`` pass (one pre-aggregation, one
-bucketed window) joined back on ``(group, t)``; the earliest time per group is
-a small aggregate that Spark broadcasts when its runtime size allows.
+Claims are first counted and summed per ``(group, t)`` into a small table in the
+shared folder.  All frames come from one bucketed window over it, joined back on
+``(group, t)``, and so does the earliest time per group, which Spark broadcasts
+when its runtime size allows.
 """
 
 from __future__ import annotations
@@ -32,6 +33,7 @@ from pyspark.sql import functions as F
 
 from claimflow.functions.timecols import DAY, epoch_seconds
 from claimflow.operators.trailing import frame_sums, join_on_keys, preaggregate
+from claimflow.session import stored
 
 FRAME_30D = (-30 * DAY, -DAY)
 FRAME_3D = (-3 * DAY, -DAY)
@@ -69,10 +71,10 @@ def claim_window_features(
     t = "__t"
     base = claims.withColumn(t, epoch_seconds(claims, time_col))
     source = base if context is None else context.withColumn(t, epoch_seconds(context, time_col))
-    pre = preaggregate(source, group, t, {"amt": F.col(amount_col).cast("long")})
+    # Written once: the frames and the history both come from it, not from the claims.
+    pre = stored(preaggregate(source, group, t, {"amt": F.col(amount_col).cast("long")}), "claims_per_second")
     frames = frame_sums(pre, group, t, {"d30": FRAME_30D, "d3": FRAME_3D}, ["amt"])
     if per_group is None:
-        # Derived from the same pre-aggregate, so its shuffle is reused.
         per_group = pre.groupBy(*group).agg(
             F.min(t).alias("__first_t"),
             F.sum(F.when(F.col(t).isNull(), F.col("__rows")).otherwise(F.lit(0))).alias("__null_time_rows"),

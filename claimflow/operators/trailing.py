@@ -32,24 +32,10 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-# Upper bound on how many buckets one pre-aggregated row may be copied into.
-MAX_COPIES = 64
-
-
-def make_window(partition: str, order: str, range_from: int, range_to: int) -> WindowSpec:
-    """A range frame over one partition and one ascending order column.
-
-    Bounds may be ``Window.unboundedPreceding``, ``Window.currentRow``,
-    ``Window.unboundedFollowing`` or value offsets; errors (inverted bounds,
-    unknown columns) surface when the window is used on a DataFrame.
-    """
-    return Window.partitionBy(partition).orderBy(F.col(order)).rangeBetween(range_from, range_to)
-
-
 def range_window(
     df: DataFrame,
     partition: str,
@@ -58,8 +44,12 @@ def range_window(
     range_to: int,
     aggregates: Mapping[str, Column],
 ) -> DataFrame:
-    """Append each aggregate evaluated over the range frame, per row."""
-    w = make_window(partition, order, range_from, range_to)
+    """Append each aggregate evaluated over the range frame, per row.
+
+    Bounds may be ``Window.unboundedPreceding``, ``Window.currentRow``,
+    ``Window.unboundedFollowing`` or offsets in the unit of ``order``.
+    """
+    w = Window.partitionBy(partition).orderBy(order).rangeBetween(range_from, range_to)
     return df.withColumns({name: agg.over(w) for name, agg in aggregates.items()})
 
 
@@ -130,20 +120,18 @@ def frame_sums(
     lo_min = min(lo for lo, _ in frames.values())
     hi_max = max(hi for _, hi in frames.values())
     width = int(bucket_width or max(hi_max - lo_min, 1))
-    copies = (hi_max - lo_min) // width + 2
-    if copies > MAX_COPIES:
-        raise ValueError(f"bucket width {width} would copy each row into {copies} buckets")
     t = F.col(time_col)
 
     # A row at s is visible to targets t with t + lo <= s <= t + hi, that is
-    # t in [s - hi, s - lo]; copy it into every bucket holding such targets.
+    # t in [s - hi, s - lo]; copy it into every bucket holding such targets,
+    # and into its own, where it is a target itself.
     own = F.floor(t / F.lit(width))
     first = F.floor((t - F.lit(hi_max)) / F.lit(width))
     last = F.floor((t - F.lit(lo_min)) / F.lit(width))
     spread = (
         pre.filter(t.isNotNull())
         .withColumn("__own", own)
-        .withColumn("__bucket", F.explode(F.sequence(F.least(own, first), F.greatest(own, last))))
+        .withColumn("__bucket", F.explode(F.array_union(F.array(own), F.sequence(first, last))))
     )
 
     w = Window.partitionBy(*keys, "__bucket").orderBy(t)

@@ -72,7 +72,7 @@ def claims_with_rule_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
     agent_state = current_agents(spark, tables_dir).select("AGENT_ID", F.col("STATE").alias("AGENT_STATE"))
     flagged = claim_window_features(claims.withColumnRenamed("STATE", "CUSTOMER_STATE"))
     return (
-        flagged.join(agent_state, "AGENT_ID", "left")
+        flagged.join(agent_state.repartition("AGENT_ID"), "AGENT_ID", "left")
         .withColumn("SUSPICIOUS", rules.suspicious())
         .withColumn("COLOCATION", rules.colocation())
         .withColumn("ELIGIBLE_FOR_DISCOUNT", rules.discount_eligible())

@@ -7,11 +7,12 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from claimflow.operators.claim_windows import claim_window_features
-from claimflow.operators.trailing import make_window, range_window, trailing_sums
-from tests.fixtures import GAUGE_DATES, GAUGE_TRAILING_20D, gauge_frame
+from claimflow.operators.trailing import range_window, trailing_sums
+from claimflow.plans.windowed import claim_deviation
+from tests.fixtures import GAUGE_DATES, GAUGE_TRAILING_20D, claim, claims_frame, gauge_frame
 
 
-def test_range_window_trailing_20_days_on_stock_prices(spark):
+def test_range_window_trailing_20_days_of_gauge_levels(spark):
     df = gauge_frame(spark).withColumn("day", F.unix_date("date"))
     out = range_window(df, "river", "day", -20, -1, {"avg20": F.avg("level")})
     got = {(r["river"], r["date"]): r["avg20"] for r in out.collect()}
@@ -23,13 +24,19 @@ def test_range_window_trailing_20_days_on_stock_prices(spark):
                 assert got[(river, day)] == pytest.approx(value)
 
 
-def test_make_window_errors_surface_on_use(spark):
+def test_range_window_rejects_inverted_bounds_and_unknown_columns(spark):
     df = gauge_frame(spark).withColumn("day", F.unix_date("date"))
-    w = make_window("river", "day", 5, 2)
-    with pytest.raises(AnalysisException):
-        df.select(F.avg("level").over(w)).collect()
-    with pytest.raises(AnalysisException):
-        df.select(F.avg("level").over(make_window("nope", "day", -1, 0))).collect()
+    for partition, bounds in (("river", (5, 2)), ("nope", (-1, 0))):
+        with pytest.raises(AnalysisException):
+            range_window(df, partition, "day", *bounds, {"mean": F.avg("level")}).collect()
+
+
+def test_claim_deviation_reads_the_claims_once(spark, tmp_path):
+    rows = [claim("A", _ts("2024-01-01 00:00"), 5), claim("B", _ts("2024-03-01 00:00"), 5)]
+    claims_frame(spark, rows).write.parquet(str(tmp_path / "insurance_claim.parquet"))
+    plan = claim_deviation(spark, str(tmp_path))._jdf.queryExecution().executedPlan().toString()
+    scans = [line for line in plan.splitlines() if "FileScan parquet" in line]
+    assert sum("TRANSACTION_ID" in line for line in scans) == 1 and sum("LOADED_AT" in line for line in scans) == 1
 
 
 def _brute(rows, lo, hi):
@@ -44,7 +51,7 @@ def _brute(rows, lo, hi):
 
 
 @pytest.mark.parametrize("bucket_width", [None, 7, 50])
-@pytest.mark.parametrize("frame", [(-30, -1), (-3, -1), (-10, 10), (-30, 0)])
+@pytest.mark.parametrize("frame", [(-30, -1), (-3, -1), (-10, 10), (-30, 0), (-90, -89), (60, 61)])
 def test_trailing_sums_equal_brute_force(spark, frame, bucket_width):
     rng = random.Random(11)
     keys = ["hot"] * 6 + ["a", "b", None]
