@@ -4,21 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from claimflow.session import fresh_dir
-
-
-def stored(df: DataFrame, purpose: str) -> DataFrame:
-    """Write ``df`` to a new folder under the shared folder and read it back.
-
-    Later steps then neither repeat the work nor depend on the executors that did it.
-    """
-    path = fresh_dir(df.sparkSession, purpose)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body`` of a value that is worked out once, however often ``body`` names it."""

@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window as W
 
 from claimflow.llm.byte_text import ASCII_LOWER, SYMBOLS, SpanHasher, blocks, bound_batches, mix, word_spans
-from claimflow.llm.common import stored
 from claimflow.operators.graph import connected_components
+from claimflow.session import stored
 
 WORDS = 3
 ALIKE = 90
@@ -250,5 +250,6 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
         .select("key", "n", F.coalesce("component", "node").alias("component")),
         "components",
     )
-    least = grouped.groupBy("component").agg(F.min("key").alias("least"))
+    # Dealt out once more right before the join, so that adaptive execution can split a huge component.
+    least = grouped.groupBy("component").agg(F.min("key").alias("least")).repartition("component")
     return grouped.join(least, "component").select(F.col("key").alias(key), F.col("n").alias("n_shingles"), F.col("least").alias("component_id"))
