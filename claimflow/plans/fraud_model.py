@@ -19,6 +19,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimflow.plans.current import current_claims
 from claimflow.plans.investigations import claim_labels, claims_with_rule_flags
 from claimflow.plans.reports import clean_insurance_type
 from claimflow.session import fresh_dir, join_path, use_utc
@@ -56,10 +57,11 @@ NUMERIC = (
 def claim_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One feature row per current claim (nulls filled, categories cleaned)."""
     flagged = claims_with_rule_flags(spark, tables_dir)
-    customers = flagged.groupBy("CUSTOMER_ID").agg(
+    claims = current_claims(spark, tables_dir)
+    customers = claims.groupBy("CUSTOMER_ID").agg(
         F.count(F.lit(1)).alias("CUSTOMER_CLAIMS"), F.countDistinct("INSURANCE_TYPE").alias("CUSTOMER_TYPES")
     )
-    agents = flagged.groupBy("AGENT_ID").agg(F.count(F.lit(1)).alias("AGENT_CLAIMS"))
+    agents = claims.groupBy("AGENT_ID").agg(F.count(F.lit(1)).alias("AGENT_CLAIMS"))
     joining = (
         read_table(spark, tables_dir, AGENTS)
         .groupBy("AGENT_ID")
