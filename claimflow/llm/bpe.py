@@ -153,15 +153,15 @@ class Encoder:
 
     def __init__(self, vocabulary: Vocabulary) -> None:
         self.vocabulary = vocabulary
-        self.stretches, self.pieces = _Stretches(self._stretch), _Stretches(self._piece)
+        self.stretches = _Stretches(self._stretch)
         special = sorted(vocabulary.special, key=len, reverse=True)
         self.special = regex.compile("(" + "|".join(map(regex.escape, special)) + ")") if special else None
 
     def _stretch(self, text: str) -> str:
-        return ",".join([self.pieces[piece] for piece in PIECES.findall(text)])
-
-    def _piece(self, piece: str) -> str:
-        return ",".join(map(str, self.vocabulary.encode_piece(piece.encode())))
+        pieces = PIECES.findall(text)
+        if len(pieces) > 1:  # a piece on its own splits no further
+            return ",".join([self.stretches[piece] for piece in pieces])
+        return ",".join(map(str, self.vocabulary.encode_piece(text.encode())))
 
     def _plain(self, text: str) -> Iterator[str]:
         """Ids of a text without special tokens, a chunk at a time."""

@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 
 BLOCK_BYTES = 4 << 20
-BATCH_BYTES = 16 << 20
+BATCH_BYTES = 8 << 20
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 

@@ -21,7 +21,8 @@ TEXTS_PER_LANGUAGE = 5_000
 SWITCH_PENALTY = 8.0
 UNKNOWN = "und"
 CELLS = 1 << 16
-BLOCK = 8 << 20
+#: Bytes of text labelled at a time; every one takes some thirty bytes of memory.
+BLOCK = 2 << 20
 #: Scripts by the first code point of their ranges; a range ends where the next starts.
 SCRIPTS = {
     0x0000: "latin", 0x0370: "greek", 0x0400: "cyrillic", 0x0530: "armenian", 0x0590: "hebrew", 0x0600: "arabic",
