@@ -13,7 +13,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 
-BLOCK_BYTES = 4 << 20
+#: Some steps take over thirty bytes of memory per byte of a block.
+BLOCK_BYTES = 1 << 20
+#: For counting n-grams: the larger a block, the more of them are repeats that are worked on once.
+COUNTED_BYTES = 4 << 20
 BATCH_BYTES = 8 << 20
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 

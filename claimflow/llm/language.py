@@ -21,8 +21,6 @@ TEXTS_PER_LANGUAGE = 5_000
 SWITCH_PENALTY = 8.0
 UNKNOWN = "und"
 CELLS = 1 << 16
-#: Bytes of text labelled at a time; every one takes some thirty bytes of memory.
-BLOCK = 2 << 20
 #: Scripts by the first code point of their ranges; a range ends where the next starts.
 SCRIPTS = {
     0x0000: "latin", 0x0370: "greek", 0x0400: "cyrillic", 0x0530: "armenian", 0x0590: "hebrew", 0x0600: "arabic",
@@ -91,7 +89,7 @@ def learn_languages(labelled: DataFrame, text: str = "text", language: str = "la
             names = np.array(batch.column("lang").to_pylist(), dtype=object)
             for name in sorted(set(names)):
                 cells, scripts = np.zeros(CELLS + 1, np.int64), np.zeros(len(NAMES), np.int64)
-                for _, data, offsets in blocks(batch.column("text").filter(pa.array(names == name)), BLOCK):
+                for _, data, offsets in blocks(batch.column("text").filter(pa.array(names == name))):
                     code, inside = _trigrams(data, offsets)
                     cells += np.bincount(code, minlength=CELLS + 1)
                     starts, _, _ = word_spans(inside, offsets)
@@ -145,7 +143,7 @@ def _paths(emissions: np.ndarray, counts: np.ndarray, penalty: float) -> np.ndar
 
 def _label(texts: pa.Array, model: LanguageModel, penalty: float):
     """For each block: its first text, and of each word the start, end, text and language."""
-    for row, data, offsets in blocks(texts, BLOCK):
+    for row, data, offsets in blocks(texts):
         code, inside = _trigrams(data, offsets)
         starts, ends, owner = word_spans(inside, offsets)
         if not len(starts) or not model.languages:

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimflow.llm.byte_text import blocks, bound_batches
+from claimflow.llm.byte_text import COUNTED_BYTES, blocks, bound_batches
 from claimflow.session import stored
 
 SIDE = 2
@@ -119,7 +119,7 @@ def train(docs: DataFrame, text: str = "text", rounds: int = ROUNDS) -> Network:
 
     def count(batches):
         for batch in batches:
-            for _, data, offsets in blocks(batch.column("text")):
+            for _, data, offsets in blocks(batch.column("text"), COUNTED_BYTES):
                 found, n = np.unique(_windows(data, offsets), return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(n, pa.int64())], ["window", "n"])
 
@@ -166,7 +166,7 @@ def score_texts(docs: DataFrame, network: Network, key: str = "doc_id", text: st
         known = shared.value
         for batch in batches:
             sums, sizes = np.zeros(len(batch)), np.zeros(len(batch), np.int64)
-            for row, data, offsets in blocks(batch.column("text")):
+            for row, data, offsets in blocks(batch.column("text"), COUNTED_BYTES):
                 found, which = np.unique(_windows(data, offsets), return_inverse=True)
                 logs = np.zeros(len(found))
                 for at in range(0, len(found), 1 << 14):
