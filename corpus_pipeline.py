@@ -22,6 +22,10 @@ from claimflow.llm.line_dedup import delete_shared_lines
 from claimflow.session import stored
 from claimflow.sources.tables import read_table
 
+#: Near copies share this many percent of their shingles, each of so many words.
+SHINGLE_WORDS = 5
+ALIKE = 80
+
 
 def _without(docs: DataFrame, found: DataFrame) -> DataFrame:
     """``docs`` but for those whose ``doc_id`` is in ``found``."""
@@ -42,7 +46,7 @@ def first_copies_of_lines(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Of documents with nearly the same word shingles, the one with the least id."""
-    return _without(docs, similar_documents(docs).filter("component_id <> doc_id"))
+    return _without(docs, similar_documents(docs, words=SHINGLE_WORDS, alike=ALIKE).filter("component_id <> doc_id"))
 
 
 def uncontaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
