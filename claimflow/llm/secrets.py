@@ -5,9 +5,10 @@ reported.  Weak ones (account names, mixed tokens, addresses of services) are ev
 their own.  They are reported only where the parts of a usable credential come together: an
 identifier or a service's address in the same scope as a secret.
 
-A scope is a stretch of ``SCOPE`` characters; scopes overlap by half.  Parts and scopes meet in an
-equi-join on the scope's number, so that two parts that start up to ``SCOPE / 2`` characters apart
-always share a scope, and no pairs of parts are formed.
+A scope is a stretch of ``SCOPE`` characters; scopes overlap by half.  A part belongs to every scope
+that it touches, however long it is.  Parts and scopes meet in an equi-join on the scope's number, so
+that two parts with up to ``SCOPE / 2`` characters between them always share a scope, and no pairs of
+parts are formed.
 """
 
 from __future__ import annotations
@@ -104,8 +105,7 @@ def find_secrets(docs: DataFrame, key: str = "doc_id", text: str = "text", scope
         .select("row", "kind", (F.col("end") - F.col("length")).alias("start"), "end", of(roles).alias("role"), of(weak).alias("weak"))
     )
     half = F.lit(scope // 2)
-    cell = F.floor(F.col("start") / half)
-    placed = parts.withColumn("scope", F.explode(F.array(cell - 1, cell)))
+    placed = parts.withColumn("scope", F.explode(F.sequence(F.floor(F.col("start") / half) - 1, F.floor((F.col("end") - 1) / half))))
     holds = placed.groupBy("row", "scope").agg(
         *[F.max(F.col("role") == role).alias(role) for role in COMPLEMENTS]
     )
