@@ -1,10 +1,11 @@
-"""Passages that documents took from earlier ones, found by aligning their lines.
+"""Passages that documents took from earlier ones, found by runs of equal lines.
 
 A line ends at a line break or with a sentence; one of under ``LINE_WORDS`` words belongs to the next,
-since such lines recur by chance.  Each line names the first document that has it.  A document is
-aligned with every document that its lines name, by patience diff: lines that both have once are put
-in their longest common order, and the stretches between them are aligned in the same way.  Common
-blocks of enough words are deleted from the later document, so the first copy always stays.
+since such lines recur by chance.  Documents meet by runs of neighbouring lines: from each line on, and
+back from each line, the shortest run that has enough words.  A run names the first document that has
+it whole.  Every longer passage that two documents share is made of such runs, wherever it stands in
+them, so deleting the runs that an earlier document has deletes all shared passages, and the first copy
+always stays.
 """
 
 from __future__ import annotations
@@ -29,11 +30,11 @@ _STOP[list(b".!?")] = True
 
 
 def _lines(data: np.ndarray, offsets: np.ndarray, hasher: SpanHasher | None = None):
-    """Of each line: its text's number, first byte, number of words and place in the text; with a
-    hasher also a hash of its words, whatever blanks are between them."""
+    """Of each line: its text's number, first byte, number of words, place in the text and first word;
+    with a hasher also a hash of every word."""
     starts, ends, owner = word_spans(~_BLANK[data], offsets)
     if not len(starts):
-        return owner, starts, starts, starts, starts
+        return owner, starts, starts, starts, starts, None
     breaks = np.concatenate([[0], np.cumsum(data == 0x0A)])
     new = np.ones(len(starts), bool)
     new[1:] = (owner[1:] != owner[:-1]) | _STOP[data[ends[:-1] - 1]] | (breaks[starts[1:]] > breaks[ends[:-1]])
@@ -44,8 +45,24 @@ def _lines(data: np.ndarray, offsets: np.ndarray, hasher: SpanHasher | None = No
     last = np.append(first[1:], len(starts)) - 1
     of = owner[first]
     counts = np.bincount(of, minlength=len(offsets) - 1)
-    hashes = hasher(hasher(SYMBOLS[data], starts, ends), first, last + 1).view(np.int64) if hasher else of
-    return of, starts[first], last - first + 1, np.arange(len(of)) - (np.cumsum(counts) - counts)[of], hashes
+    spelled = hasher(SYMBOLS[data], starts, ends) if hasher else None
+    return of, starts[first], last - first + 1, np.arange(len(of)) - (np.cumsum(counts) - counts)[of], first, spelled
+
+
+def _runs(data: np.ndarray, offsets: np.ndarray, hasher: SpanHasher, least: int):
+    """Of the shortest runs of lines with ``least`` words from each line on and back from each line:
+    their text's number, first and last line, and a hash of their words, whatever blanks are between."""
+    of, _, words, at, first, spelled = _lines(data, offsets, hasher)
+    if not len(of):
+        return of, of, of, of
+    here = np.arange(len(of))
+    passed = np.concatenate([[0], np.cumsum(words)])
+    stop = np.searchsorted(passed, passed[:-1] + least)
+    start = np.searchsorted(passed, passed[1:] - least, side="right") - 1
+    onward = stop <= np.searchsorted(of, of, side="right")
+    back = (start >= here - at) & (stop[start] != here + 1)
+    a, b = np.concatenate([here[onward], start[back]]), np.concatenate([stop[onward] - 1, here[back]])
+    return of[a], at[a], at[b], hasher(spelled, first[a], first[b] + words[b]).view(np.int64)
 
 
 def patience(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -90,64 +107,28 @@ def patience(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return sorted(found)
 
 
-def _common_blocks(pairs: list[tuple[int, int, int]], least: int) -> list[tuple[int, int]]:
-    """First and last line of each run of aligned neighbours with ``least`` words or more."""
-    words = {a: n for a, _, n in pairs}
-    out, run = [], []
-    for p in [*patience([(a, b) for a, b, _ in pairs]), (-9, -9)]:
-        if run and p != (run[-1][0] + 1, run[-1][1] + 1):
-            if sum(words[a] for a, _ in run) >= least:
-                out.append((run[0][0], run[-1][0]))
-            run = []
-        run.append(p)
-    return out
-
-
 def shared_blocks(docs: DataFrame, key: str = "doc_id", text: str = "text", least: int = BLOCK_WORDS) -> DataFrame:
     """Per document with blocks to delete: ``key`` as a whole number, ``blocks`` (first and last line)
     and ``earlier`` (keys of the documents that had them before)."""
     bound_batches(docs.sparkSession)
 
-    def lines(batches):
+    def runs(batches):
         hasher = SpanHasher()
         for batch in batches:
             keys = batch.column("key").to_numpy()
             for row, data, offsets in blocks(batch.column("text")):
-                owner, _, words, at, line = _lines(data, offsets, hasher)
-                order = np.lexsort((at, line, owner))
-                first = np.ones(len(line), bool)
-                first[order[1:]] = (line[order[1:]] != line[order[:-1]]) | (owner[order[1:]] != owner[order[:-1]])
-                columns = [line, keys[row + owner], at.astype(np.int32), words.astype(np.int32), first]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["line", "key", "at", "words", "first"])
+                of, first, last, run = _runs(data, offsets, hasher, least)
+                columns = [run, keys[row + of], first.astype(np.int32), last.astype(np.int32)]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["run", "key", "first", "last"])
 
     texts = docs.select(F.coalesce(F.col(key).cast("long"), F.lit(LAST)).alias("key"), F.col(text).alias("text"))
-    found = stored(texts.mapInArrow(lines, "line long, key long, at int, words int, first boolean"), "lines")
-    owners = (
-        found.groupBy("line")
-        .agg(F.min("key").alias("owner"), F.max("key").alias("last"), F.min_by("at", F.when(F.col("first"), F.col("key"))).alias("there"))
-        .filter("owner < last")
-        .select("line", "owner", "there")
-    )
-    overlaps = (
-        found.join(stored(owners, "owners"), "line")
+    found = stored(texts.mapInArrow(runs, "run long, key long, first int, last int"), "runs")
+    owners = found.groupBy("run").agg(F.min("key").alias("owner"), F.max("key").alias("latest")).filter("owner < latest").select("run", "owner")
+    return (
+        found.join(stored(owners, "owners"), "run")
         .filter("owner < key")
-        .groupBy("key", "owner")
-        .agg(F.sum("words").alias("n"), F.collect_set(F.struct("at", "there", "words")).alias("pairs"))
-        .filter(F.col("n") >= least)
-    )
-
-    def align(batches):
-        for batch in batches:
-            out = [[], [], [], []]
-            for k, o, pairs in zip(*(batch.column(c).to_pylist() for c in ("key", "owner", "pairs"))):
-                for a, b in _common_blocks([(p["at"], p["there"], p["words"]) for p in pairs], least):
-                    for column, value in zip(out, (k, o, a, b)):
-                        column.append(value)
-            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in out], ["key", "owner", "first", "last"])
-
-    aligned = overlaps.select("key", "owner", "pairs").mapInArrow(align, "key long, owner long, first long, last long")
-    return aligned.groupBy("key").agg(
-        F.collect_set(F.struct("first", "last")).alias("blocks"), F.sort_array(F.collect_set("owner")).alias("earlier")
+        .groupBy("key")
+        .agg(F.collect_set(F.struct("first", "last")).alias("blocks"), F.sort_array(F.collect_set("owner")).alias("earlier"))
     )
 
 
@@ -171,7 +152,7 @@ def delete_shared_lines(docs: DataFrame, key: str = "doc_id", text: str = "text"
             new = {}
             for i in np.flatnonzero(blocked.is_valid().to_numpy(zero_copy_only=False)):
                 for _, data, offsets in blocks(texts.slice(i, 1)):
-                    _, starts, words, _, _ = _lines(data, offsets)
+                    _, starts, words, *_ = _lines(data, offsets)
                     keep = np.ones(len(data), bool)
                     gone = np.zeros(len(starts), bool)
                     for b in blocked[i].as_py():

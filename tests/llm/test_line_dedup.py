@@ -36,3 +36,14 @@ def test_later_copies_of_passages_go(spark, texts):
     assert not any(s in kept[12][0] for s in other[2:-2]) and kept[12][0].endswith("É é. ") and kept[12][2] == [11]
     assert kept[13][0] is None and "stays" in kept[99][0] and 11 in kept[99][2]
     assert delete_shared_lines(texts(rows[:0])).count() == 0
+
+
+def test_copies_go_whole_though_others_have_their_lines(spark, texts):
+    draw = random.Random(8)
+    passage = [" ".join(draw.choices([f"w{i}" for i in range(3000)], k=n)) + "." for n in (9, 19, 5, 5, 12, 8, 19, 4, 6, 15)]
+    others = [(i, " ".join([*sentences(draw, 3), "These words stand before it.", line, *sentences(draw, 3)])) for i, line in enumerate(passage[::2])]
+    rows = [*others, (20, " ".join(passage)), (21, "\n".join(passage)), (22, " ".join(passage[5:] + passage[:5])), (23, " ".join(["This one is new here.", *passage[1:4]]))]
+    got = {r.doc_id: r for r in delete_shared_lines(texts(rows)).collect()}
+    assert all(got[i].n_deleted == 0 for i in (*range(5), 20))
+    assert [got[i].text.strip() for i in (21, 22, 23)] == ["", "", "This one is new here."]
+    assert [got[i].earlier for i in (21, 22, 23)] == [[20]] * 3
