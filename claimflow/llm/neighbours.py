@@ -7,6 +7,8 @@ coordinates first, and ranks what it finds by the exact inner product.
 
 Vectors and queries meet by table and bucket in the shuffle.  Large buckets are cut into parts, each
 with the queries of the bucket, and every part returns no more than the nearest few.
+
+A query whose buckets hold too few vectors, as one far from a dense crowd, is compared with all vectors.
 """
 
 from __future__ import annotations
@@ -99,16 +101,6 @@ def nearest(vectors: DataFrame, is_query, key: str = "vec_id", vector: str = "em
 
     kind = rows.schema["id"].dataType.simpleString()
     placed = stored(rows.select("id", "v", "asks").mapInArrow(place, f"id {kind}, table int, bucket int, asks boolean"), "buckets")
-    sizes = placed.groupBy("table", "bucket", "asks").count()
-    parts = sizes.groupBy("table", "bucket").agg(
-        *[F.ceil(F.coalesce(F.max(F.when(F.col("asks") == a, F.col("count"))), F.lit(1)) / PART).cast("int").alias(n) for a, n in ((False, "held"), (True, "asking"))]
-    )
-    cut = lambda name: F.pmod(F.xxhash64("id"), F.col(name)).cast("int")
-    every = lambda name: F.explode(F.sequence(F.lit(0), F.col(name) - 1))
-    dealt = placed.join(parts, ["table", "bucket"]).join(rows.select("id", "v"), "id")
-    held = dealt.filter("not asks").select("table", "bucket", cut("held").alias("i"), every("asking").alias("j"), "id", "v")
-    asking = dealt.filter("asks").select("table", "bucket", every("held").alias("i"), cut("asking").alias("j"), "id", "v")
-    asking = asking.toDF(*asking.columns)
 
     def rank(asked: pa.Table, found: pa.Table) -> pa.Table:
         q, v = (_matrix(t.column("v").combine_chunks()) for t in (asked, found))
@@ -131,11 +123,32 @@ def nearest(vectors: DataFrame, is_query, key: str = "vec_id", vector: str = "em
 
     number = {"int": pa.int32()}.get(kind, pa.int64())
     empty = pa.table([pa.array([], number), pa.array([], pa.list_(number)), pa.array([], pa.list_(pa.float64()))], names=["query", "ids", "scores"])
-    on = ["table", "bucket", "i", "j"]
-    near = asking.groupBy(*on).cogroup(held.groupBy(*on)).applyInArrow(rank, f"query {kind}, ids array<{kind}>, scores array<double>")
     order = lambda a, b: F.when(a["score"] > b["score"], -1).when(a["score"] < b["score"], 1).when(a["id"] < b["id"], -1).when(a["id"] > b["id"], 1).otherwise(0)
-    pairs = F.transform(F.arrays_zip("scores", "ids"), lambda p: F.struct(p["scores"].alias("score"), p["ids"].alias("id")))
-    best = near.select("query", pairs.alias("pairs")).groupBy("query").agg(F.array_distinct(F.flatten(F.collect_list("pairs"))).alias("pairs"))
-    return best.select(
-        F.col("query").alias("query_id"), F.posexplode(F.slice(F.array_sort("pairs", order), 1, k)).alias("rank", "pair")
-    ).select("query_id", (F.col("rank") + 1).alias("rank"), F.col("pair.id").alias(key), F.col("pair.score").alias("score"))
+
+    def search(placed: DataFrame) -> DataFrame:
+        """The nearest ``k`` in the buckets of each query that found any: ``query`` and ``pairs``."""
+        sizes = placed.groupBy("table", "bucket", "asks").count()
+        parts = sizes.groupBy("table", "bucket").agg(
+            *[F.ceil(F.coalesce(F.max(F.when(F.col("asks") == a, F.col("count"))), F.lit(1)) / PART).cast("int").alias(n) for a, n in ((False, "held"), (True, "asking"))]
+        )
+        cut = lambda name: F.pmod(F.xxhash64("id"), F.col(name)).cast("int")
+        every = lambda name: F.explode(F.sequence(F.lit(0), F.col(name) - 1))
+        dealt = placed.join(parts, ["table", "bucket"]).join(rows.select("id", "v"), "id")
+        held = dealt.filter("not asks").select("table", "bucket", cut("held").alias("i"), every("asking").alias("j"), "id", "v")
+        asking = dealt.filter("asks").select("table", "bucket", every("held").alias("i"), cut("asking").alias("j"), "id", "v")
+        asking = asking.toDF(*asking.columns)
+        on = ["table", "bucket", "i", "j"]
+        near = asking.groupBy(*on).cogroup(held.groupBy(*on)).applyInArrow(rank, f"query {kind}, ids array<{kind}>, scores array<double>")
+        pairs = F.transform(F.arrays_zip("scores", "ids"), lambda p: F.struct(p["scores"].alias("score"), p["ids"].alias("id")))
+        every_pair = F.array_distinct(F.flatten(F.collect_list("pairs")))
+        return near.select("query", pairs.alias("pairs")).groupBy("query").agg(F.slice(F.array_sort(every_pair, order), 1, k).alias("pairs"))
+
+    best = stored(search(placed), "nearest")
+    enough = best.filter(F.size("pairs") >= k)
+    short = stored(rows.filter("asks").select("id").join(enough.select(F.col("query").alias("id")), "id", "left_anti"), "short")
+    if not short.isEmpty():
+        whole = lambda ids, asks: ids.select("id", F.lit(0).alias("table"), F.lit(0).alias("bucket"), F.lit(asks).alias("asks"))
+        best = enough.unionByName(search(whole(rows, False).unionByName(whole(short, True))))
+    return best.select(F.col("query").alias("query_id"), F.posexplode("pairs").alias("rank", "pair")).select(
+        "query_id", (F.col("rank") + 1).alias("rank"), F.col("pair.id").alias(key), F.col("pair.score").alias("score")
+    )

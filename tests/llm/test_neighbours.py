@@ -43,3 +43,17 @@ def test_odd_vectors_take_no_part(spark):
     got = nearest(table, F.col("vec_id") % 20 == 0, probed=1.0).collect()
     assert sorted(map(tuple, got)) == [(0, 1, 1, 1.0), (0, 2, 20, 0.5), (20, 1, 0, 0.5), (20, 2, 1, 0.5)]
     assert nearest(table.limit(0), F.col("vec_id") % 20 == 0).count() == 0
+
+
+def test_every_query_finds_enough(spark):
+    draw = np.random.default_rng(5)
+    crowd = draw.normal(size=(1000, 64)) * 0.02
+    crowd[:, 0] += 1
+    crowd[:100:20] *= -1
+    for held in (draw.normal(size=(15, 64)), crowd):
+        vectors = {i: v.tolist() for i, v in enumerate(held / np.linalg.norm(held, axis=1, keepdims=True))}
+        table = spark.createDataFrame(list(vectors.items()), "vec_id long, embedding array<float>")
+        found = nearest(table, F.col("vec_id") % 20 == 0).orderBy("query_id", "rank").toPandas().groupby("query_id")["vec_id"].apply(list).to_dict()
+        want = exact(vectors, 20)
+        assert {i: len(ids) for i, ids in found.items()} == {i: len(ids) for i, ids in want.items()}
+        assert all(found[i] == want[i] for i in want if i < 100)
