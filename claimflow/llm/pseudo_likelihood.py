@@ -1,11 +1,15 @@
-"""Scores of texts by a network that predicts every byte from the bytes on both sides.
+"""Scores of texts by a network that predicts every token from the tokens on both sides.
 
-The network sees a window of ``SIDE`` bytes before and after a masked one.  All windows of the corpus
-are counted first, so that it learns from every text, and its work depends on how many different
-windows there are.  It is taught in rounds: each task improves its own copy on a share of the windows,
-and the copies are averaged.  Only the copies, whose size is fixed, reach the driver.
+Tokens are the most common words of the corpus; other words and marks are spelled in bytes, so every
+text has a probability.  The network sees ``SIDE`` tokens before and after a masked one.  It predicts
+the token's group first and then the token in the group, which costs far less than comparing all.
 
-A text's score is the sum of the log-probabilities of its bytes, each given its surroundings: its
+Words and windows are counted over all texts first.  The network is taught in rounds: each task
+improves its own copy on a share of the windows, and the copies are averaged.  Only the copies, whose
+size is fixed, reach the driver.  The rounds take every window at least once, and those of a small
+corpus each time.
+
+A text's score is the sum of the log-probabilities of its tokens, each given its surroundings: its
 pseudo-likelihood.
 """
 
@@ -18,42 +22,81 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimflow.llm.byte_text import COUNTED_BYTES, blocks, bound_batches
+from claimflow.llm.byte_text import SYMBOLS as SPELLING, SpanHasher, blocks, bound_batches, word_spans
 from claimflow.session import stored
 
 SIDE = 2
 HIDDEN = 48
 ROUNDS = 6
 BATCH = 512
+#: For large corpora, where a step's fixed cost would outweigh what it learns.
+LARGE_BATCH = 5000
 STEP = 0.01
 WINDOW = 2 * SIDE + 1
-SYMBOLS = 256
+#: Bits of a token, so that a window fits into one number. The first 256 tokens are bytes.
+BITS = 12
+GROUP = 64
+TOKENS = 1 << BITS
+#: A round takes at least so many windows, if there are.
+ROUND_WINDOWS = 1_000_000
+_BLANK = np.zeros(256, bool)
+_BLANK[[0, 0x20, *range(0x09, 0x0E)]] = True
+_LETTER = np.zeros(256, bool)
+_LETTER[[*range(0x30, 0x3A), *range(0x41, 0x5B), *range(0x61, 0x7B), *range(0x80, 0x100)]] = True
+
+
+def _log_shares(scores: np.ndarray) -> np.ndarray:
+    scores = scores - scores.max(axis=-1, keepdims=True)
+    return scores - np.log(np.exp(scores).sum(axis=-1, keepdims=True))
+
+
+def _by_group(tokens: np.ndarray):
+    """Each group that occurs, with the rows of its tokens."""
+    groups = tokens // GROUP
+    order = np.argsort(groups, kind="stable")
+    found, first = np.unique(groups[order], return_index=True)
+    return zip(found, np.split(order, first[1:]))
 
 
 @dataclass
 class Network:
-    """``inside``: what each byte at each place adds to the hidden layer; the rest leads to the output."""
+    """``inside``: what each token at each place adds to the hidden layer; the rest leads to the groups
+    and to the tokens of each.  ``words``: sorted hashes of the words that are tokens, and their tokens."""
 
     inside: np.ndarray
     bias: np.ndarray
+    groups: np.ndarray
+    groups_rest: np.ndarray
     out: np.ndarray
     rest: np.ndarray
+    words: tuple[np.ndarray, np.ndarray]
 
     @classmethod
-    def fresh(cls) -> Network:
+    def fresh(cls, words: tuple[np.ndarray, np.ndarray]) -> Network:
         draw = np.random.default_rng(11)
         small = lambda *shape: draw.normal(0, 0.1, shape).astype(np.float32)
-        return cls(small(2 * SIDE, SYMBOLS, HIDDEN), small(HIDDEN), small(HIDDEN, SYMBOLS), small(SYMBOLS))
+        n = TOKENS // GROUP
+        return cls(small(2 * SIDE, TOKENS, HIDDEN), small(HIDDEN), small(HIDDEN, n), small(n), small(n, HIDDEN, GROUP), small(n, GROUP), words)
 
     def arrays(self) -> list[np.ndarray]:
-        return [self.inside, self.bias, self.out, self.rest]
+        return [self.inside, self.bias, self.groups, self.groups_rest, self.out, self.rest]
+
+    def hidden(self, around: np.ndarray) -> np.ndarray:
+        return np.tanh(sum(self.inside[i][around[:, i]] for i in range(2 * SIDE)) + self.bias)
 
     def forward(self, around: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The hidden layer, and the log-probability of every byte, in each surrounding."""
-        hidden = np.tanh(sum(self.inside[i][around[:, i]] for i in range(2 * SIDE)) + self.bias)
-        scores = hidden @ self.out + self.rest
-        scores -= scores.max(axis=1, keepdims=True)
-        return hidden, scores - np.log(np.exp(scores).sum(axis=1, keepdims=True))
+        """The hidden layer, and the log-probability of every token, in each surrounding."""
+        hidden = self.hidden(around)
+        within = _log_shares(np.einsum("nh,ght->ngt", hidden, self.out) + self.rest)
+        return hidden, (_log_shares(hidden @ self.groups + self.groups_rest)[:, :, None] + within).reshape(len(around), -1)
+
+    def log_of(self, around: np.ndarray, masked: np.ndarray) -> np.ndarray:
+        """The log-probability of the masked token alone in each surrounding."""
+        hidden = self.hidden(around)
+        logs = _log_shares(hidden @ self.groups + self.groups_rest)[np.arange(len(masked)), masked // GROUP]
+        for g, rows in _by_group(masked):
+            logs[rows] += _log_shares(hidden[rows] @ self.out[g] + self.rest[g])[np.arange(len(rows)), masked[rows] % GROUP]
+        return logs
 
     def learner(self) -> Learner:
         return Learner(self, [np.zeros_like(a) for a in self.arrays()], [np.zeros_like(a) for a in self.arrays()])
@@ -68,93 +111,161 @@ class Learner:
     squares: list[np.ndarray]
     steps: int = 0
 
-    def learn(self, around: np.ndarray, masked: np.ndarray, weights: np.ndarray) -> None:
+    def learn(self, around: np.ndarray, masked: np.ndarray, weights: np.ndarray, batch: int = BATCH) -> None:
         """Take the windows once, in a fixed random order."""
         order = np.random.default_rng(self.steps).permutation(len(masked))
-        for at in range(0, len(order), BATCH):
-            rows = order[at : at + BATCH]
+        for at in range(0, len(order), batch):
+            rows = order[at : at + batch]
             self._step(around[rows], masked[rows], (weights[rows] / weights[rows].sum()).astype(np.float32))
 
     def _step(self, around: np.ndarray, masked: np.ndarray, share: np.ndarray) -> None:
         net = self.network
-        hidden, logs = net.forward(around)
-        error = np.exp(logs)
-        error[np.arange(len(masked)), masked] -= 1
-        error *= share[:, None]
-        back = (error @ net.out.T) * (1 - hidden * hidden)
-        inside = np.zeros_like(net.inside)
+        hidden = net.hidden(around)
+
+        def error(scores, right, share):
+            found = np.exp(_log_shares(scores))
+            found[np.arange(len(right)), right] -= 1
+            return found * share[:, None]
+
+        wrong = error(hidden @ net.groups + net.groups_rest, masked // GROUP, share)
+        back = wrong @ net.groups.T
+        inside, out, rest = np.zeros_like(net.inside), np.zeros_like(net.out), np.zeros_like(net.rest)
+        for g, rows in _by_group(masked):
+            part = error(hidden[rows] @ net.out[g] + net.rest[g], masked[rows] % GROUP, share[rows])
+            back[rows] += part @ net.out[g].T
+            out[g], rest[g] = hidden[rows].T @ part, part.sum(0)
+        back *= 1 - hidden * hidden
         for i in range(2 * SIDE):
-            np.add.at(inside[i], around[:, i], back)
+            order = np.argsort(around[:, i], kind="stable")
+            found, first = np.unique(around[order, i], return_index=True)
+            inside[i][found] = np.add.reduceat(back[order], first)
         self.steps += 1
-        slopes = [inside, back.sum(0), hidden.T @ error, error.sum(0)]
+        slopes = [inside, back.sum(0), hidden.T @ wrong, wrong.sum(0), out, rest]
         for value, slope, mean, square in zip(net.arrays(), slopes, self.means, self.squares):
             mean += 0.1 * (slope - mean)
             square += 0.01 * (slope * slope - square)
             value -= STEP * (mean / (1 - 0.9**self.steps)) / (np.sqrt(square / (1 - 0.99**self.steps)) + 1e-8)
 
 
-def _windows(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """The window around each byte in one number, the first byte highest. Beyond a text's ends it is 0."""
-    out = np.zeros(len(data), np.int64)
-    first, last = offsets[:-1], offsets[1:]
+def _words(data: np.ndarray, offsets: np.ndarray, hasher: SpanHasher) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start, end and hash of each word. Chinese, Japanese and Korean characters are words of their own."""
+    starts, ends, _ = word_spans(_LETTER[data], offsets)
+    alone = np.flatnonzero((data >= 0xE3) & (data <= 0xED))
+    if len(alone):
+        cuts = np.concatenate([alone, np.minimum(alone + 3, len(data))])
+        cuts = cuts[np.searchsorted(starts, cuts, side="right") > np.searchsorted(ends, cuts, side="right")]
+        starts, ends = np.unique(np.concatenate([starts, cuts])), np.unique(np.concatenate([ends, np.setdiff1d(cuts, starts)]))
+    return starts, ends, hasher(SPELLING[data], starts, ends).view(np.int64)
+
+
+def _tokens(data: np.ndarray, offsets: np.ndarray, words: tuple[np.ndarray, np.ndarray], hasher: SpanHasher) -> tuple[np.ndarray, np.ndarray]:
+    """The tokens of all texts, and each text's offset in them with the end of the last."""
+    tokens, keep = data.astype(np.int64), ~_BLANK[data]
+    hashes, numbers = words
+    if len(hashes) and len(data):
+        starts, ends, found = _words(data, offsets, hasher)
+        at = np.minimum(np.searchsorted(hashes, found), len(hashes) - 1)
+        known = hashes[at] == found
+        starts, ends = starts[known], ends[known]
+        inside = np.zeros(len(data) + 1, np.int64)
+        np.add.at(inside, starts, 1)
+        np.add.at(inside, ends, -1)
+        keep &= np.cumsum(inside)[:-1] == 0
+        keep[starts], tokens[starts] = True, numbers[at[known]]
+    return tokens[keep], np.concatenate([[0], np.cumsum(keep)])[offsets]
+
+
+def _windows(tokens: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The window around each token in one number, the first token highest. Beyond a text's ends it is 0."""
+    out = np.zeros(len(tokens), np.int64)
+    filled = np.diff(offsets) > 0
+    first, last = offsets[:-1][filled], offsets[1:][filled]
     for shift in range(-SIDE, SIDE + 1):
-        part = np.roll(data, -shift).astype(np.int64)
+        part = np.roll(tokens, -shift)
         for i in range(abs(shift)):
             edge = first + i if shift < 0 else last - 1 - i
-            part[edge[(edge >= 0) & (edge < len(data))]] = 0
-        out = out << 8 | part
+            part[edge[(edge >= 0) & (edge < len(tokens))]] = 0
+        out = out << BITS | part
     return out
 
 
 def _split(windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Surrounding bytes and the masked one of each window."""
-    each = (windows[:, None] >> (8 * np.arange(WINDOW - 1, -1, -1))) & 0xFF
+    """Surrounding tokens and the masked one of each window."""
+    each = (windows[:, None] >> (BITS * np.arange(WINDOW - 1, -1, -1))) & (TOKENS - 1)
     return np.delete(each, SIDE, axis=1), each[:, SIDE]
 
 
+def _common_words(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted hashes of the most common words of all texts, and a token for each, common ones first."""
+
+    def count(batches):
+        hasher = SpanHasher()
+        for batch in batches:
+            for _, data, offsets in blocks(batch.column("text")):
+                if len(data):
+                    found, n = np.unique(_words(data, offsets, hasher)[2], return_counts=True)
+                    yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(n, pa.int64())], ["word", "n"])
+
+    counted = texts.mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")).filter("n > 1")
+    words = np.array([r["word"] for r in counted.orderBy(F.desc("n"), "word").limit(TOKENS - 256).collect()], np.int64)
+    order = np.argsort(words)
+    return words[order], 256 + order
+
+
 def train(docs: DataFrame, text: str = "text", rounds: int = ROUNDS) -> Network:
     """A network taught with every window of every text. Null and empty texts add nothing."""
     spark = docs.sparkSession
     bound_batches(spark)
+    texts = docs.select(F.col(text).alias("text"))
+    words = _common_words(texts)
 
     def count(batches):
+        hasher = SpanHasher()
         for batch in batches:
-            for _, data, offsets in blocks(batch.column("text"), COUNTED_BYTES):
-                found, n = np.unique(_windows(data, offsets), return_counts=True)
+            for _, data, offsets in blocks(batch.column("text")):
+                found, n = np.unique(_windows(*_tokens(data, offsets, words, hasher)), return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(n, pa.int64())], ["window", "n"])
 
-    counted = docs.select(F.col(text).alias("text")).mapInArrow(count, "window long, n long")
-    windows = stored(counted.groupBy("window").agg(F.sum("n").alias("n")), "windows")
-    network = Network.fresh()
-    for _ in range(rounds):
+    windows = stored(texts.mapInArrow(count, "window long, n long").groupBy("window").agg(F.sum("n").alias("n")), "windows")
+    total = windows.count()
+    network = Network.fresh(words)
+    share = min(1.0, max(1 / rounds, ROUND_WINDOWS / max(total, 1)))
+    size = min(max(BATCH, total // 256), LARGE_BATCH)
+    turn = F.pmod(F.xxhash64("window"), F.lit(1 << 20)) / (1 << 20)
+    for i in range(rounds if total else 0):
         shared = spark.sparkContext.broadcast(network)
 
         def improve(batches, shared=shared):
-            own = Network(*[a.copy() for a in shared.value.arrays()])
+            known = shared.value
+            own = Network(*[a.copy() for a in known.arrays()], known.words)
             learner = own.learner()
             seen = 0.0
             for batch in batches:
                 # Common windows count more, but not in full proportion, so that rare ones are learned too.
                 weights = np.sqrt(batch.column("n").to_numpy().astype(np.float64))
-                learner.learn(*_split(batch.column("window").to_numpy()), weights)
+                if len(weights):
+                    learner.learn(*_split(batch.column("window").to_numpy()), weights, size)
                 seen += weights.sum()
             if seen:
                 copy = np.concatenate([a.ravel() for a in own.arrays()]).tobytes()
                 yield pa.RecordBatch.from_arrays([pa.array([seen]), pa.array([copy])], ["seen", "copy"])
 
-        total, mean = 0.0, 0.0
-        for r in windows.mapInArrow(improve, "seen double, copy binary").toLocalIterator():
-            total += r["seen"]
-            mean = mean + (np.frombuffer(r["copy"], np.float32) - mean) * (r["seen"] / total)
-        if not total:
-            break
+        # The rounds' shares follow one another around a circle of all windows.
+        taken = windows if share == 1 else windows.filter(F.pmod(turn - F.lit(i * share) + F.lit(float(rounds)), F.lit(1.0)) <= share)
+        weight, mean = 0.0, 0.0
+        # Stored first, since fetching one partition after the other would also run them so.
+        for r in stored(taken.mapInArrow(improve, "seen double, copy binary"), "copies").toLocalIterator():
+            weight += r["seen"]
+            mean = mean + (np.frombuffer(r["copy"], np.float32) - mean) * (r["seen"] / weight)
         ends = np.cumsum([a.size for a in network.arrays()])[:-1]
-        network = Network(*[p.reshape(a.shape).astype(np.float32) for p, a in zip(np.split(mean, ends), network.arrays())])
+        if weight:
+            network = Network(*[p.reshape(a.shape).astype(np.float32) for p, a in zip(np.split(mean, ends), network.arrays())], words)
     return network
 
 
 def score_texts(docs: DataFrame, network: Network, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """One row per text: its key, ``n_bytes``, ``log_likelihood`` (the sum over its bytes) and ``mean``.
+    """One row per text: its key, ``n_bytes``, ``log_likelihood`` (the sum over its tokens) and ``mean``,
+    the sum per byte.
 
     Null and empty texts have a sum of 0 and no mean.
     """
@@ -163,17 +274,17 @@ def score_texts(docs: DataFrame, network: Network, key: str = "doc_id", text: st
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
 
     def score(batches):
-        known = shared.value
+        known, hasher = shared.value, SpanHasher()
         for batch in batches:
             sums, sizes = np.zeros(len(batch)), np.zeros(len(batch), np.int64)
-            for row, data, offsets in blocks(batch.column("text"), COUNTED_BYTES):
-                found, which = np.unique(_windows(data, offsets), return_inverse=True)
+            for row, data, offsets in blocks(batch.column("text")):
+                tokens, ends = _tokens(data, offsets, known.words, hasher)
+                found, which = np.unique(_windows(tokens, ends), return_inverse=True)
                 logs = np.zeros(len(found))
                 for at in range(0, len(found), 1 << 14):
-                    around, masked = _split(found[at : at + (1 << 14)])
-                    logs[at : at + len(masked)] = known.forward(around)[1][np.arange(len(masked)), masked]
+                    logs[at : at + (1 << 14)] = known.log_of(*_split(found[at : at + (1 << 14)]))
                 passed = np.concatenate([[0.0], np.cumsum(logs[which])])
-                sums[row : row + len(offsets) - 1] = passed[offsets[1:]] - passed[offsets[:-1]]
+                sums[row : row + len(offsets) - 1] = passed[ends[1:]] - passed[ends[:-1]]
                 sizes[row : row + len(offsets) - 1] = np.diff(offsets)
             yield pa.RecordBatch.from_arrays([batch.column("key"), pa.array(sizes), pa.array(sums)], ["key", "n_bytes", "log_likelihood"])
 
