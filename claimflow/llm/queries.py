@@ -19,9 +19,12 @@ from claimflow.llm.language import held_out, identify_languages, learn_languages
 from claimflow.llm.line_dedup import delete_shared_lines
 from claimflow.llm.neighbours import nearest
 from claimflow.llm.perplexity import judge_quality
+from claimflow.llm.phrases import collocations
 from claimflow.llm.pseudo_likelihood import score_texts, train
 from claimflow.llm.secrets import find_secrets
 from claimflow.llm.sharding import shard_records
+from claimflow.llm.simhash import near_copies
+from claimflow.llm.whitening import whiten
 from claimflow.sources.tables import read_table
 
 SHARDS = 8
@@ -102,3 +105,18 @@ def masked_likelihood(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The pseudo-likelihood of each document under a network taught with all of them."""
     docs = read_table(spark, tables_dir, "documents")
     return score_texts(docs, train(docs))
+
+
+def fingerprint_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that are connected by SimHash fingerprints with at most 4 different bits."""
+    return near_copies(read_table(spark, tables_dir, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each embedding's place along the 4 components that deviate most, in standard deviations."""
+    return whiten(read_table(spark, tables_dir, "embeddings"))
+
+
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2000 phrases of each language whose words stand together most above chance."""
+    return collocations(read_table(spark, tables_dir, "documents"))
