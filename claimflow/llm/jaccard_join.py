@@ -1,9 +1,10 @@
 """Documents whose sets of word shingles are alike, found exactly in the metric space of Jaccard distance.
 
 1.  Every document names its first shingles in one order for all: as many as it can lose and still be
-    alike, and one more.  Two like documents name a common one.  A sixth of all shingles, picked by
+    alike, and one more.  Two like documents name a common one.  A share of all shingles, picked by
     their hash, come first in that order, and the rarest of them before all, so that few documents
-    name the same shingle without cause; only that sixth has to be counted.
+    name the same shingle without cause; only that share has to be counted.  It is larger than the
+    share that a document names, so that each can do without its frequent shingles.
 2.  The first document of each named shingle is a pivot.  It gathers the documents that name the
     shingle, so like documents always meet at a pivot.
 3.  Within a pivot's region, further pivots divide the documents into Voronoi regions.  Who lies
@@ -29,8 +30,6 @@ from claimflow.session import stored
 
 WORDS = 3
 ALIKE = 90
-#: Shingles with a hash below this come first and are counted.
-COUNTED = -(2**63) + 2**64 // 6
 REGION_SHINGLES = 1_000_000
 SMALL = 32
 PIVOTS = 8
@@ -38,6 +37,11 @@ _BLANK = np.zeros(256, bool)
 _BLANK[[0x20, *range(0x09, 0x0E)]] = True
 
 
+def counted_below(alike: int) -> int:
+    """Shingles with a hash below this come first and are counted: five for every three that are named."""
+    return min(-(2**63) + 2**64 * (100 - alike) // 60, 2**63 - 1)
+
+
 class Shingler:
     """Distinct shingles of texts as 64-bit hashes."""
 
@@ -71,6 +75,7 @@ def _profiles(texts: DataFrame, words: int, alike: int) -> DataFrame:
     """Per document its key, ``same`` (a digest of the text), ``n`` shingles, ``a`` and ``b`` (which
     agree for equal sets), ``most`` that it may name, and those to choose from, of which ``counted``
     are counted."""
+    edge = counted_below(alike)
 
     def profile(batches):
         shingles = Shingler(words)
@@ -86,7 +91,7 @@ def _profiles(texts: DataFrame, words: int, alike: int) -> DataFrame:
                     a[n > 0] = np.add.reduceat(mix(found.view(np.uint64)), filled)
                     b[n > 0] = np.bitwise_xor.reduceat(mix(found.view(np.uint64) + np.uint64(1)), filled)
                 most = n - (n * alike + 99) // 100 + (n > 0)
-                counted = np.bincount(owner[found < COUNTED], minlength=size)
+                counted = np.bincount(owner[found < edge], minlength=size)
                 named = np.maximum(counted, most)
                 taken = np.arange(len(found)) - first[owner] < named[owner]
                 part = batch.slice(row, size)

@@ -15,8 +15,8 @@ def shingles(text, k=3):
     return {tuple(words[i : i + k]) for i in range(max(1, len(words) - k + 1))} if words else set()
 
 
-def components(rows, alike=90):
-    sets = [shingles(t) for _, t in rows]
+def components(rows, words=3, alike=90):
+    sets = [shingles(t, words) for _, t in rows]
     root = list(range(len(rows)))
 
     def find(i):
@@ -47,12 +47,12 @@ def corpus(draw, families=25):
     return rows
 
 
-@pytest.mark.parametrize("cut", [10**6, 2000])
-def test_same_components_as_all_pairs(spark, texts, monkeypatch, cut):
+@pytest.mark.parametrize("cut, words, alike", [(10**6, 3, 90), (2000, 3, 90), (10**6, 5, 80), (2000, 2, 35)])
+def test_same_components_as_all_pairs(spark, texts, monkeypatch, cut, words, alike):
     monkeypatch.setattr(jaccard_join, "REGION_SHINGLES", cut)
     rows = corpus(random.Random(cut)) + [(1, None), (2, ""), (3, " \n"), (4, "one"), (5, "ONE"), (6, "one two"), (7, "x y z " * 50_000)]
-    got = similar_documents(texts(rows)).select("doc_id", "n_shingles", "component_id").collect()
-    assert sorted(map(tuple, got)) == components(rows)
+    got = similar_documents(texts(rows), words=words, alike=alike).select("doc_id", "n_shingles", "component_id").collect()
+    assert sorted(map(tuple, got)) == components(rows, words, alike)
 
 
 def test_region_with_nested_pivots():
