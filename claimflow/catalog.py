@@ -12,7 +12,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from claimflow.plans import (
+    case_file,
     claims_view,
+    development,
     enrichment,
     enrichment_refresh,
     exports,
@@ -24,7 +26,7 @@ from claimflow.plans import (
     vendor_fraud,
     windowed,
 )
-from claimflow.streaming import claims_stream, landing_stream
+from claimflow.streaming import case_alerts, claims_stream, landing_stream
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -106,4 +108,7 @@ JOBS: dict[str, Job] = {
     "vendor_fraud_rate": vendor_fraud.vendor_fraud_rate,
     "agent_deviation_rate": windowed.agent_deviation_rate,
     "fraud_score_deciles": fraud_model.fraud_score_deciles,
+    "streaming_open_case_approvals": case_alerts.streaming_open_case_approvals,
+    "investigation_case_file": case_file.investigation_case_file,
+    "claim_development_triangle": development.claim_development_triangle,
 }

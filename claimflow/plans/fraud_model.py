@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from claimflow.plans.current import current_claims
 from claimflow.plans.investigations import claim_labels, claims_with_rule_flags
 from claimflow.plans.reports import clean_insurance_type
-from claimflow.session import fresh_dir, join_path, use_utc
+from claimflow.session import fresh_dir, join_path, stored, use_utc
 from claimflow.sources.tables import AGENTS, INVESTIGATIONS, read_table
 
 CATEGORICAL = (
@@ -68,9 +68,8 @@ def claim_features(spark: SparkSession, tables_dir: str) -> DataFrame:
         .agg(F.min("DATE_OF_JOINING").alias("__joined"))
     )
     rows = (
-        flagged.join(customers, "CUSTOMER_ID", "left")
-        .join(agents, "AGENT_ID", "left")
-        .join(joining, "AGENT_ID", "left")
+        flagged.join(stored(customers, "customer_features"), "CUSTOMER_ID", "left")
+        .join(stored(agents.join(joining, "AGENT_ID", "left"), "agent_features"), "AGENT_ID", "left")
         .withColumn("TYPE", clean_insurance_type())
         .withColumn("LOG_CLAIM_AMOUNT", F.log1p(F.greatest(F.col("CLAIM_AMOUNT").cast("double"), F.lit(0.0))))
         .withColumn("LOG_PREMIUM", F.log1p(F.greatest(F.col("PREMIUM_AMOUNT"), F.lit(0.0))))

@@ -14,7 +14,7 @@ from claimflow.functions.timecols import month_start
 from claimflow.operators import rules
 from claimflow.operators.claim_windows import claim_window_features
 from claimflow.plans.current import current_agents, current_claims
-from claimflow.session import use_utc
+from claimflow.session import stored, use_utc
 from claimflow.sources.tables import INVESTIGATIONS, read_table
 
 
@@ -72,7 +72,7 @@ def claims_with_rule_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
     agent_state = current_agents(spark, tables_dir).select("AGENT_ID", F.col("STATE").alias("AGENT_STATE"))
     flagged = claim_window_features(claims.withColumnRenamed("STATE", "CUSTOMER_STATE"))
     return (
-        flagged.join(agent_state.repartition("AGENT_ID"), "AGENT_ID", "left")
+        flagged.join(stored(agent_state, "agent_states"), "AGENT_ID", "left")
         .withColumn("SUSPICIOUS", rules.suspicious())
         .withColumn("COLOCATION", rules.colocation())
         .withColumn("ELIGIBLE_FOR_DISCOUNT", rules.discount_eligible())

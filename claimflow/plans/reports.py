@@ -18,7 +18,7 @@ from claimflow.operators import rules
 from claimflow.operators.profile import null_profile, value_counts
 from claimflow.operators.versions import as_of, validity_intervals
 from claimflow.plans.current import current_agents, current_claims, current_vendors
-from claimflow.session import use_utc
+from claimflow.session import stored, use_utc
 from claimflow.sources.tables import AGENTS, CLAIMS, VENDORS, read_table
 
 
@@ -186,7 +186,7 @@ def claims_as_of_snapshot(spark: SparkSession, tables_dir: str, cutoff: str = CL
 
 def unmatched_agent_claims(spark: SparkSession, tables_dir: str) -> DataFrame:
     use_utc(spark)
-    known = read_table(spark, tables_dir, AGENTS).select("AGENT_ID").distinct()
+    known = stored(read_table(spark, tables_dir, AGENTS).select("AGENT_ID").distinct(), "agent_ids")
     claims = current_claims(spark, tables_dir).select("TRANSACTION_ID", "AGENT_ID")
     return claims.join(known, "AGENT_ID", "left_anti").select(
         "TRANSACTION_ID",
@@ -197,7 +197,7 @@ def unmatched_agent_claims(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def unmatched_vendor_claims(spark: SparkSession, tables_dir: str) -> DataFrame:
     use_utc(spark)
-    known = read_table(spark, tables_dir, VENDORS).select("VENDOR_ID").distinct()
+    known = stored(read_table(spark, tables_dir, VENDORS).select("VENDOR_ID").distinct(), "vendor_ids")
     claims = (
         current_claims(spark, tables_dir)
         .select("TRANSACTION_ID", "VENDOR_ID")
