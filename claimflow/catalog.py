@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from claimflow.plans import (
     case_file,
     claims_view,
+    deidentified,
     development,
     enrichment,
     enrichment_refresh,
@@ -22,6 +23,7 @@ from claimflow.plans import (
     fraud_rings,
     investigations,
     landing_jobs,
+    quarantine_replay,
     reports,
     vendor_fraud,
     windowed,
@@ -111,4 +113,7 @@ JOBS: dict[str, Job] = {
     "streaming_open_case_approvals": case_alerts.streaming_open_case_approvals,
     "investigation_case_file": case_file.investigation_case_file,
     "claim_development_triangle": development.claim_development_triangle,
+    "enriched_claims_changes": enrichment_refresh.enriched_claims_changes,
+    "claims_deidentified_share": deidentified.claims_deidentified_share,
+    "landing_quarantine_replay": quarantine_replay.landing_quarantine_replay,
 }
