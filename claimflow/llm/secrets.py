@@ -14,6 +14,7 @@ parts are formed.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,7 +27,8 @@ SCOPE = 400
 
 @dataclass(frozen=True)
 class Pattern:
-    """``group`` of a match needs ``least`` characters.  ``role``: what it is in a credential."""
+    """``group`` of a match needs ``least`` characters, and something of each of ``holds``.  ``role``: what
+    it is in a credential."""
 
     kind: str
     regex: str
@@ -34,6 +36,7 @@ class Pattern:
     group: int = 0
     least: int = 1
     weak: bool = False
+    holds: tuple[str, ...] = ()
 
 
 PATTERNS = (
@@ -47,7 +50,7 @@ PATTERNS = (
     Pattern("access", r"AKIA[A-Z0-9]{16,}", "identifier"),
     Pattern("hex", r"[0-9a-f]{24,}", "secret"),
     Pattern("account", r"\b(?i:user|username|login|account|client_id)\x20*[:=]\x20*[A-Za-z0-9_.@-]{3,}", "identifier", weak=True),
-    Pattern("mixed", r"\b(?=[A-Za-z+/]{0,40}[0-9])(?=[a-z0-9+/]{0,40}[A-Z])(?=[A-Z0-9+/]{0,40}[a-z])[A-Za-z0-9+/]{20,}", "secret", weak=True),
+    Pattern("mixed", r"\b[A-Za-z0-9+/]{20,}", "secret", weak=True, holds=("[0-9]", "[A-Z]", "[a-z]")),
     Pattern("endpoint", r"\b(?:[a-z][a-z0-9+.-]*://[A-Za-z0-9._~:/@-]+|[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?::[0-9]{1,5})?)", "endpoint", weak=True),
 )
 COMPLEMENTS = {"identifier": ("secret",), "secret": ("identifier", "endpoint"), "endpoint": ("secret",)}
@@ -56,6 +59,7 @@ COMPLEMENTS = {"identifier": ("secret",), "secret": ("identifier", "endpoint"),
 def _matches(text, order: int, p: Pattern):
     """The pattern's matches in turn: the length of the gap before each, its own, and whether it counts."""
     regex = F.lit(p.regex)
+    counts = lambda part: reduce(lambda ok, held: ok & part.rlike(held), p.holds, F.char_length(part) >= p.least)
     found = F.arrays_zip(
         F.split(text, p.regex).alias("gap"),
         F.regexp_extract_all(text, regex, F.lit(0)).alias("match"),
@@ -70,7 +74,7 @@ def _matches(text, order: int, p: Pattern):
                 i.alias("turn"),
                 F.char_length(m["gap"]).alias("gap"),
                 F.char_length(m["match"]).alias("length"),
-                (F.char_length(m["part"]) >= p.least).alias("counts"),
+                counts(m["part"]).alias("counts"),
             ),
         ),
     ).otherwise(F.array())
