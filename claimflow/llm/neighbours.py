@@ -19,6 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import Window as W
 
 from claimflow.session import stored
 
@@ -123,10 +124,8 @@ def nearest(vectors: DataFrame, is_query, key: str = "vec_id", vector: str = "em
 
     number = {"int": pa.int32()}.get(kind, pa.int64())
     empty = pa.table([pa.array([], number), pa.array([], pa.list_(number)), pa.array([], pa.list_(pa.float64()))], names=["query", "ids", "scores"])
-    order = lambda a, b: F.when(a["score"] > b["score"], -1).when(a["score"] < b["score"], 1).when(a["id"] < b["id"], -1).when(a["id"] > b["id"], 1).otherwise(0)
-
     def search(placed: DataFrame) -> DataFrame:
-        """The nearest ``k`` in the buckets of each query that found any: ``query`` and ``pairs``."""
+        """The nearest ``k`` in the buckets of each query that found any: ``query``, ``rank``, ``id`` and ``score``."""
         sizes = placed.groupBy("table", "bucket", "asks").count()
         parts = sizes.groupBy("table", "bucket").agg(
             *[F.ceil(F.coalesce(F.max(F.when(F.col("asks") == a, F.col("count"))), F.lit(1)) / PART).cast("int").alias(n) for a, n in ((False, "held"), (True, "asking"))]
@@ -139,16 +138,15 @@ def nearest(vectors: DataFrame, is_query, key: str = "vec_id", vector: str = "em
         asking = asking.toDF(*asking.columns)
         on = ["table", "bucket", "i", "j"]
         near = asking.groupBy(*on).cogroup(held.groupBy(*on)).applyInArrow(rank, f"query {kind}, ids array<{kind}>, scores array<double>")
-        pairs = F.transform(F.arrays_zip("scores", "ids"), lambda p: F.struct(p["scores"].alias("score"), p["ids"].alias("id")))
-        every_pair = F.array_distinct(F.flatten(F.collect_list("pairs")))
-        return near.select("query", pairs.alias("pairs")).groupBy("query").agg(F.slice(F.array_sort(every_pair, order), 1, k).alias("pairs"))
+        # Several tables may find the same vector.
+        found = near.select("query", F.inline(F.arrays_zip("ids", "scores"))).groupBy("query", F.col("ids").alias("id")).agg(F.max("scores").alias("score"))
+        rank_of = F.row_number().over(W.partitionBy("query").orderBy(F.desc("score"), "id"))
+        return found.withColumn("rank", rank_of).filter(F.col("rank") <= k)
 
     best = stored(search(placed), "nearest")
-    enough = best.filter(F.size("pairs") >= k)
-    short = stored(rows.filter("asks").select("id").join(enough.select(F.col("query").alias("id")), "id", "left_anti"), "short")
+    enough = best.filter(F.col("rank") == k).select("query")
+    short = stored(rows.filter("asks").select("id").join(enough.withColumnRenamed("query", "id"), "id", "left_anti"), "short")
     if not short.isEmpty():
         whole = lambda ids, asks: ids.select("id", F.lit(0).alias("table"), F.lit(0).alias("bucket"), F.lit(asks).alias("asks"))
-        best = enough.unionByName(search(whole(rows, False).unionByName(whole(short, True))))
-    return best.select(F.col("query").alias("query_id"), F.posexplode("pairs").alias("rank", "pair")).select(
-        "query_id", (F.col("rank") + 1).alias("rank"), F.col("pair.id").alias(key), F.col("pair.score").alias("score")
-    )
+        best = best.join(enough, "query", "left_semi").unionByName(search(whole(rows, False).unionByName(whole(short, True))))
+    return best.select(F.col("query").alias("query_id"), "rank", F.col("id").alias(key), "score")
