@@ -1,11 +1,14 @@
-"""Passages that documents took from earlier ones, found by runs of equal lines.
+"""Passages that documents took from earlier ones, found by runs of equal lines and aligned with them.
 
 A line ends at a line break or with a sentence; one of under ``LINE_WORDS`` words belongs to the next,
 since such lines recur by chance.  Documents meet by runs of neighbouring lines: from each line on, and
 back from each line, the shortest run that has enough words.  A run names the first document that has
-it whole.  Every longer passage that two documents share is made of such runs, wherever it stands in
-them, so deleting the runs that an earlier document has deletes all shared passages, and the first copy
-always stays.
+it whole, and its place there.  Every longer passage that two documents share is made of such runs.
+
+Each document is aligned with each of its earlier ones by patience: runs that occur once in both anchor
+the alignment, and what lies between is aligned likewise.  Aligned runs that follow one another make
+the common blocks, which are deleted.  Runs outside the common order are passages that were moved or
+repeated, and each of these is a block of its own.  The first copy always stays.
 """
 
 from __future__ import annotations
@@ -23,6 +26,7 @@ from claimflow.session import stored
 LINE_WORDS = 4
 BLOCK_WORDS = 20
 LAST = 2**63 - 1
+_BLOCKS = pa.list_(pa.struct([("first", pa.int32()), ("last", pa.int32())]))
 _BLANK = np.zeros(256, bool)
 _BLANK[[0x20, *range(0x09, 0x0E)]] = True
 _STOP = np.zeros(256, bool)
@@ -107,6 +111,23 @@ def patience(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return sorted(found)
 
 
+def common_blocks(runs: list[tuple[int, int, int]]) -> list[tuple[int, int]]:
+    """First and last line of the blocks that a text has in common with an earlier one, from the runs of
+    lines (first, last, first one there) that both have."""
+    last = {}
+    for first, end, there in runs:
+        last[first, there] = max(end, last.get((first, there), end))
+    aligned = patience(sorted(last))
+    blocks: list[tuple[int, int]] = []
+    # What was moved stands on other diagonals, each in its own order.
+    for first, there in [*aligned, *sorted(last.keys() - set(aligned), key=lambda p: (p[1] - p[0], p[0]))]:
+        if blocks and blocks[-1][0] <= first <= blocks[-1][1] + 1:
+            blocks[-1] = (blocks[-1][0], max(blocks[-1][1], last[first, there]))
+        else:
+            blocks.append((first, last[first, there]))
+    return blocks
+
+
 def shared_blocks(docs: DataFrame, key: str = "doc_id", text: str = "text", least: int = BLOCK_WORDS) -> DataFrame:
     """Per document with blocks to delete: ``key`` as a whole number, ``blocks`` (first and last line)
     and ``earlier`` (keys of the documents that had them before)."""
@@ -123,13 +144,20 @@ def shared_blocks(docs: DataFrame, key: str = "doc_id", text: str = "text", leas
 
     texts = docs.select(F.coalesce(F.col(key).cast("long"), F.lit(LAST)).alias("key"), F.col(text).alias("text"))
     found = stored(texts.mapInArrow(runs, "run long, key long, first int, last int"), "runs")
-    owners = found.groupBy("run").agg(F.min("key").alias("owner"), F.max("key").alias("latest")).filter("owner < latest").select("run", "owner")
-    return (
-        found.join(stored(owners, "owners"), "run")
-        .filter("owner < key")
-        .groupBy("key")
-        .agg(F.collect_set(F.struct("first", "last")).alias("blocks"), F.sort_array(F.collect_set("owner")).alias("earlier"))
-    )
+    first = F.min(F.struct("key", "first"))
+    owners = found.groupBy("run").agg(first.alias("own"), F.max("key").alias("latest")).filter("own.key < latest").select("run", F.col("own.key").alias("owner"), F.col("own.first").alias("there"))
+    shared = found.join(stored(owners, "owners"), "run").filter("owner < key").groupBy("key", "owner").agg(F.collect_list(F.struct("first", "last", "there")).alias("runs"))
+
+    def align(batches):
+        for batch in batches:
+            found = []
+            for runs in batch.column("runs"):
+                held = runs.values
+                found.append([{"first": a, "last": b} for a, b in common_blocks(list(zip(*(held.field(n).to_pylist() for n in ("first", "last", "there")))))])
+            yield pa.RecordBatch.from_arrays([batch.column("key"), batch.column("owner"), pa.array(found, _BLOCKS)], ["key", "owner", "blocks"])
+
+    aligned = shared.mapInArrow(align, "key long, owner long, blocks array<struct<first int, last int>>")
+    return aligned.groupBy("key").agg(F.flatten(F.collect_list("blocks")).alias("blocks"), F.sort_array(F.collect_set("owner")).alias("earlier"))
 
 
 def delete_shared_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", least: int = BLOCK_WORDS) -> DataFrame:

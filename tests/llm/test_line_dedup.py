@@ -1,6 +1,7 @@
 import random
+import re
 
-from claimflow.llm.line_dedup import delete_shared_lines, patience
+from claimflow.llm.line_dedup import common_blocks, delete_shared_lines, patience
 
 
 def sentences(draw, n):
@@ -13,6 +14,52 @@ def test_patience_keeps_the_common_order():
     assert patience([]) == []
 
 
+def test_common_blocks():
+    assert common_blocks([(3, 5, 10), (4, 6, 11), (9, 9, 20)]) == [(3, 6), (9, 9)]
+    # The second half stands first there.
+    assert sorted(common_blocks([(0, 1, 5), (1, 2, 6), (2, 3, 7), (8, 9, 0), (9, 10, 1)])) == [(0, 3), (8, 10)]
+    repeated = common_blocks([(i, i + 4, 0) for i in range(30_000)])
+    assert {i for a, b in repeated for i in range(a, b + 1)} == set(range(30_004))
+
+
+def deleted_words(rows, least=20):
+    """Words that stand in a run of lines of ``least`` words or more that an earlier document has too."""
+    lines = {}
+    for key, text in rows:
+        parts, held = re.findall(r"[^.!?\n]*[.!?\n]?", text), []
+        for part in parts:
+            words = part.split()
+            if held and len(held[-1]) < 4:
+                held[-1] += words
+            elif words:
+                held.append(words)
+        lines[key] = held
+    runs = lambda held: ((i, j) for i in range(len(held)) for j in range(i + 1, len(held) + 1) if sum(map(len, held[i:j])) >= least)
+    spelled = lambda held, i, j: " ".join(w for words in held[i:j] for w in words)
+    out, seen = {}, set()
+    for key in sorted(lines):
+        held, gone, own = lines[key], set(), set()
+        for i, j in runs(held):
+            own.add(spelled(held, i, j))
+            if spelled(held, i, j) in seen:
+                gone.update(range(i, j))
+        out[key] = sum(len(held[i]) for i in gone)
+        seen |= own
+    return out
+
+
+def test_deletes_what_comparing_all_runs_finds(spark, texts):
+    draw = random.Random(12)
+    passages = [" ".join(draw.choices([f"w{i}" for i in range(200)], k=draw.randrange(4, 9))) + "." for _ in range(60)]
+    rows = []
+    for key in range(60):
+        at = draw.randrange(50)
+        some = [*passages[at : at + draw.randrange(9)], *draw.sample(passages, 3), *passages[at : at + 4]]
+        rows.append((key, draw.choice([" ", "\n"]).join(some)))
+    got = {r.doc_id: r.n_deleted for r in delete_shared_lines(texts(rows)).collect()}
+    assert got == deleted_words(rows) and sum(map(bool, got.values())) > 20
+
+
 def test_later_copies_of_passages_go(spark, texts):
     draw = random.Random(4)
     shared, other, a, b = (sentences(draw, n) for n in (12, 12, 9, 9))
