@@ -14,10 +14,10 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 
 #: Some steps take over thirty bytes of memory per byte of a block.
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 19
 #: For counting n-grams: the larger a block, the more of them are repeats that are worked on once.
 COUNTED_BYTES = 4 << 20
-BATCH_BYTES = 8 << 20
+BATCH_BYTES = 4 << 20
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
