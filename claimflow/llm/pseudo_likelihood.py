@@ -4,10 +4,9 @@ Tokens are the most common words of the corpus; other words and marks are spelle
 text has a probability.  The network sees ``SIDE`` tokens before and after a masked one.  It predicts
 the token's group first and then the token in the group, which costs far less than comparing all.
 
-Words and windows are counted over all texts first.  The network is taught in rounds: each task
-improves its own copy on a share of the windows, and the copies are averaged.  Only the copies, whose
-size is fixed, reach the driver.  The rounds take every window at least once, and those of a small
-corpus each time.
+Words are counted over all texts first.  The network is taught in rounds, straight from the texts: each
+core improves its own copy on its part of a round's texts, and Spark averages the copies, so the driver
+gets one network a round.  The rounds together take every text equally often.
 
 A text's score is the sum of the log-probabilities of its tokens, each given its surroundings: its
 pseudo-likelihood.
@@ -19,26 +18,26 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimflow.llm.byte_text import SYMBOLS as SPELLING, SpanHasher, blocks, bound_batches, word_spans
-from claimflow.session import stored
+from claimflow.llm.byte_text import COUNTED_BYTES, SYMBOLS as SPELLING, SpanHasher, blocks, bound_batches, word_spans
 
 SIDE = 2
 HIDDEN = 48
 ROUNDS = 6
-BATCH = 512
-#: For large corpora, where a step's fixed cost would outweigh what it learns.
-LARGE_BATCH = 5000
+#: Windows that one step learns from.
+BATCH = 4096
 STEP = 0.01
 WINDOW = 2 * SIDE + 1
 #: Bits of a token, so that a window fits into one number. The first 256 tokens are bytes.
 BITS = 12
 GROUP = 64
 TOKENS = 1 << BITS
-#: A round takes at least so many windows, if there are.
-ROUND_WINDOWS = 1_000_000
+#: Numbers of a network that are averaged in one row.
+SLICE = 1 << 14
 _BLANK = np.zeros(256, bool)
 _BLANK[[0, 0x20, *range(0x09, 0x0E)]] = True
 _LETTER = np.zeros(256, bool)
@@ -50,6 +49,14 @@ def _log_shares(scores: np.ndarray) -> np.ndarray:
     return scores - np.log(np.exp(scores).sum(axis=-1, keepdims=True))
 
 
+def _log_share(scores: np.ndarray, chosen: np.ndarray | int) -> np.ndarray:
+    """``_log_shares`` of one column for each row."""
+    most = scores.max(axis=1)
+    own = scores[np.arange(len(scores)), chosen] - most
+    scores -= most[:, None]
+    return own - np.log(np.exp(scores, out=scores).sum(axis=1))
+
+
 def _by_group(tokens: np.ndarray):
     """Each group that occurs, with the rows of its tokens."""
     groups = tokens // GROUP
@@ -90,12 +97,14 @@ class Network:
         within = _log_shares(np.einsum("nh,ght->ngt", hidden, self.out) + self.rest)
         return hidden, (_log_shares(hidden @ self.groups + self.groups_rest)[:, :, None] + within).reshape(len(around), -1)
 
-    def log_of(self, around: np.ndarray, masked: np.ndarray) -> np.ndarray:
+    def log_of(self, around: np.ndarray, masked: np.ndarray, most: int = 4096) -> np.ndarray:
         """The log-probability of the masked token alone in each surrounding."""
-        hidden = self.hidden(around)
-        logs = _log_shares(hidden @ self.groups + self.groups_rest)[np.arange(len(masked)), masked // GROUP]
+        logs = np.zeros(len(masked), np.float32)
         for g, rows in _by_group(masked):
-            logs[rows] += _log_shares(hidden[rows] @ self.out[g] + self.rest[g])[np.arange(len(rows)), masked[rows] % GROUP]
+            for at in range(0, len(rows), most):
+                part = rows[at : at + most]
+                hidden = self.hidden(around[part])
+                logs[part] = _log_share(hidden @ self.groups + self.groups_rest, g) + _log_share(hidden @ self.out[g] + self.rest[g], masked[part] % GROUP)
         return logs
 
     def learner(self) -> Learner:
@@ -111,12 +120,12 @@ class Learner:
     squares: list[np.ndarray]
     steps: int = 0
 
-    def learn(self, around: np.ndarray, masked: np.ndarray, weights: np.ndarray, batch: int = BATCH) -> None:
+    def learn(self, windows: np.ndarray, weights: np.ndarray, batch: int) -> None:
         """Take the windows once, in a fixed random order."""
-        order = np.random.default_rng(self.steps).permutation(len(masked))
+        order = np.random.default_rng(self.steps).permutation(len(windows))
         for at in range(0, len(order), batch):
             rows = order[at : at + batch]
-            self._step(around[rows], masked[rows], (weights[rows] / weights[rows].sum()).astype(np.float32))
+            self._step(*_split(windows[rows]), (weights[rows] / weights[rows].sum()).astype(np.float32))
 
     def _step(self, around: np.ndarray, masked: np.ndarray, share: np.ndarray) -> None:
         net = self.network
@@ -129,22 +138,28 @@ class Learner:
 
         wrong = error(hidden @ net.groups + net.groups_rest, masked // GROUP, share)
         back = wrong @ net.groups.T
-        inside, out, rest = np.zeros_like(net.inside), np.zeros_like(net.out), np.zeros_like(net.rest)
+        out, rest = np.zeros_like(net.out), np.zeros_like(net.rest)
         for g, rows in _by_group(masked):
             part = error(hidden[rows] @ net.out[g] + net.rest[g], masked[rows] % GROUP, share[rows])
             back[rows] += part @ net.out[g].T
             out[g], rest[g] = hidden[rows].T @ part, part.sum(0)
         back *= 1 - hidden * hidden
+        self.steps += 1
+        # A batch holds few of all tokens: only what these add to the hidden layer changes.
         for i in range(2 * SIDE):
             order = np.argsort(around[:, i], kind="stable")
             found, first = np.unique(around[order, i], return_index=True)
-            inside[i][found] = np.add.reduceat(back[order], first)
-        self.steps += 1
-        slopes = [inside, back.sum(0), hidden.T @ wrong, wrong.sum(0), out, rest]
-        for value, slope, mean, square in zip(net.arrays(), slopes, self.means, self.squares):
-            mean += 0.1 * (slope - mean)
-            square += 0.01 * (slope * slope - square)
-            value -= STEP * (mean / (1 - 0.9**self.steps)) / (np.sqrt(square / (1 - 0.99**self.steps)) + 1e-8)
+            self._improve(0, (i, found), np.add.reduceat(back[order], first))
+        for which, slope in enumerate([back.sum(0), hidden.T @ wrong, wrong.sum(0), out, rest], 1):
+            self._improve(which, ..., slope)
+
+    def _improve(self, which: int, at, slope: np.ndarray) -> None:
+        mean, square = self.means[which][at], self.squares[which][at]
+        mean = mean + np.float32(0.1) * (slope - mean)
+        square = square + np.float32(0.01) * (slope * slope - square)
+        self.means[which][at], self.squares[which][at] = mean, square
+        pace = np.float32(STEP / (1 - 0.9**self.steps))
+        self.network.arrays()[which][at] -= pace * mean / (np.sqrt(square / np.float32(1 - 0.99**self.steps)) + np.float32(1e-8))
 
 
 def _words(data: np.ndarray, offsets: np.ndarray, hasher: SpanHasher) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -212,54 +227,46 @@ def _common_words(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return words[order], 256 + order
 
 
-def train(docs: DataFrame, text: str = "text", rounds: int = ROUNDS) -> Network:
-    """A network taught with every window of every text. Null and empty texts add nothing."""
+def train(docs: DataFrame, text: str = "text", rounds: int = ROUNDS, passes: int = 1, batch: int = BATCH) -> Network:
+    """A network taught with every window of every text, ``passes`` times. Null and empty texts add nothing.
+
+    ``rounds``: how often the copies are averaged in a pass.  A small corpus needs more passes and
+    smaller batches than a large one to be learned as well.
+    """
     spark = docs.sparkSession
     bound_batches(spark)
-    texts = docs.select(F.col(text).alias("text"))
+    texts = docs.select(F.col(text).alias("text")).filter("text != ''")
     words = _common_words(texts)
-
-    def count(batches):
-        hasher = SpanHasher()
-        for batch in batches:
-            for _, data, offsets in blocks(batch.column("text")):
-                found, n = np.unique(_windows(*_tokens(data, offsets, words, hasher)), return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(n, pa.int64())], ["window", "n"])
-
-    windows = stored(texts.mapInArrow(count, "window long, n long").groupBy("window").agg(F.sum("n").alias("n")), "windows")
-    total = windows.count()
     network = Network.fresh(words)
-    share = min(1.0, max(1 / rounds, ROUND_WINDOWS / max(total, 1)))
-    size = min(max(BATCH, total // 256), LARGE_BATCH)
-    turn = F.pmod(F.xxhash64("window"), F.lit(1 << 20)) / (1 << 20)
-    for i in range(rounds if total else 0):
+    cores = spark.sparkContext.defaultParallelism
+    for i in range(rounds * passes):
         shared = spark.sparkContext.broadcast(network)
 
         def improve(batches, shared=shared):
-            known = shared.value
-            own = Network(*[a.copy() for a in known.arrays()], known.words)
-            learner = own.learner()
+            known, hasher = shared.value, SpanHasher()
+            learner = Network(*[a.copy() for a in known.arrays()], known.words).learner()
             seen = 0.0
-            for batch in batches:
-                # Common windows count more, but not in full proportion, so that rare ones are learned too.
-                weights = np.sqrt(batch.column("n").to_numpy().astype(np.float64))
-                if len(weights):
-                    learner.learn(*_split(batch.column("window").to_numpy()), weights, size)
-                seen += weights.sum()
+            for rows in batches:
+                for _, data, offsets in blocks(rows.column("text"), COUNTED_BYTES):
+                    found, n = np.unique(_windows(*_tokens(data, offsets, known.words, hasher)), return_counts=True)
+                    # Common windows count more, but not in full proportion, so that rare ones are learned too.
+                    weights = np.sqrt(n)
+                    learner.learn(found, weights, batch)
+                    seen += weights.sum()
             if seen:
-                copy = np.concatenate([a.ravel() for a in own.arrays()]).tobytes()
-                yield pa.RecordBatch.from_arrays([pa.array([seen]), pa.array([copy])], ["seen", "copy"])
-
-        # The rounds' shares follow one another around a circle of all windows.
-        taken = windows if share == 1 else windows.filter(F.pmod(turn - F.lit(i * share) + F.lit(float(rounds)), F.lit(1.0)) <= share)
-        weight, mean = 0.0, 0.0
-        # Stored first, since fetching one partition after the other would also run them so.
-        for r in stored(taken.mapInArrow(improve, "seen double, copy binary"), "copies").toLocalIterator():
-            weight += r["seen"]
-            mean = mean + (np.frombuffer(r["copy"], np.float32) - mean) * (r["seen"] / weight)
-        ends = np.cumsum([a.size for a in network.arrays()])[:-1]
-        if weight:
-            network = Network(*[p.reshape(a.shape).astype(np.float32) for p, a in zip(np.split(mean, ends), network.arrays())], words)
+                copy = np.concatenate([a.ravel() for a in learner.network.arrays()])
+                for at in range(0, len(copy), SLICE):
+                    yield pa.RecordBatch.from_arrays([pa.array([at]), pa.array([seen]), pa.array([copy[at : at + SLICE].astype(np.float64)])], ["at", "seen", "part"])
+
+        turn = texts.filter(F.pmod(F.xxhash64("text"), F.lit(rounds)) == i % rounds)
+        # One copy a core: more of them would learn less each.
+        copies = turn.coalesce(cores).mapInArrow(improve, "at long, seen double, part array<double>")
+        mean = copies.groupBy("at").agg(Summarizer.mean(array_to_vector("part"), F.col("seen")).alias("part"))
+        parts = [np.array(r["part"]) for r in mean.select("at", vector_to_array("part").alias("part")).orderBy("at").collect()]
+        if parts:
+            ends = np.cumsum([a.size for a in network.arrays()])[:-1]
+            network = Network(*[p.reshape(a.shape).astype(np.float32) for p, a in zip(np.split(np.concatenate(parts), ends), network.arrays())], words)
+        shared.unpersist()
     return network
 
 
@@ -281,8 +288,8 @@ def score_texts(docs: DataFrame, network: Network, key: str = "doc_id", text: st
                 tokens, ends = _tokens(data, offsets, known.words, hasher)
                 found, which = np.unique(_windows(tokens, ends), return_inverse=True)
                 logs = np.zeros(len(found))
-                for at in range(0, len(found), 1 << 14):
-                    logs[at : at + (1 << 14)] = known.log_of(*_split(found[at : at + (1 << 14)]))
+                for at in range(0, len(found), 1 << 17):
+                    logs[at : at + (1 << 17)] = known.log_of(*_split(found[at : at + (1 << 17)]))
                 passed = np.concatenate([[0.0], np.cumsum(logs[which])])
                 sums[row : row + len(offsets) - 1] = passed[ends[1:]] - passed[ends[:-1]]
                 sizes[row : row + len(offsets) - 1] = np.diff(offsets)
