@@ -20,8 +20,10 @@ from claimflow.plans import (
     enrichment_refresh,
     exports,
     fraud_model,
+    fraud_proximity,
     fraud_rings,
     investigations,
+    landed_enrichment,
     landing_jobs,
     quarantine_replay,
     reports,
@@ -116,4 +118,6 @@ JOBS: dict[str, Job] = {
     "enriched_claims_changes": enrichment_refresh.enriched_claims_changes,
     "claims_deidentified_share": deidentified.claims_deidentified_share,
     "landing_quarantine_replay": quarantine_replay.landing_quarantine_replay,
+    "landing_to_enriched_job": landed_enrichment.landing_to_enriched_job,
+    "fraud_proximity_scores": fraud_proximity.fraud_proximity_scores,
 }

@@ -80,8 +80,19 @@ def claim_window_features(
             F.sum(F.when(F.col(t).isNull(), F.col("__rows")).otherwise(F.lit(0))).alias("__null_time_rows"),
         )
     joined = join_on_keys(join_on_keys(base, frames, [*group, t]), per_group, group)
+    return window_signals(joined, time_col, amount_col, history_days, deviation_ratio)
 
-    has_time = F.col(t).isNotNull()
+
+def window_signals(
+    joined: DataFrame,
+    time_col: str = "TXN_DATE_TIME",
+    amount_col: str = "CLAIM_AMOUNT",
+    history_days: int = 30,
+    deviation_ratio: float = 0.5,
+) -> DataFrame:
+    """The signals from each claim's second ``__t``, its frames' rows and sums (``d30_``, ``d3_``) and its
+    group's ``__first_t`` and ``__null_time_rows``, all of which are dropped."""
+    has_time = F.col("__t").isNotNull()
     baseline = F.round(F.try_divide(F.col("d30_amt_sum"), F.col("d30_amt_count")), 2)
     history = F.datediff(F.to_date(F.col(time_col)), F.to_date(F.timestamp_seconds("__first_t")))
     amount = F.col(amount_col).cast("double")
