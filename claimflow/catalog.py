@@ -12,6 +12,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from claimflow.plans import (
+    arrival_signals,
     case_file,
     claims_view,
     deidentified,
@@ -119,5 +120,6 @@ JOBS: dict[str, Job] = {
     "claims_deidentified_share": deidentified.claims_deidentified_share,
     "landing_quarantine_replay": quarantine_replay.landing_quarantine_replay,
     "landing_to_enriched_job": landed_enrichment.landing_to_enriched_job,
+    "claim_signals_at_arrival": arrival_signals.claim_signals_at_arrival,
     "fraud_proximity_scores": fraud_proximity.fraud_proximity_scores,
 }
