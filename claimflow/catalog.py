@@ -15,6 +15,7 @@ from claimflow.plans import (
     arrival_signals,
     case_file,
     claims_view,
+    customer_identity,
     deidentified,
     development,
     enrichment,
@@ -121,5 +122,6 @@ JOBS: dict[str, Job] = {
     "landing_quarantine_replay": quarantine_replay.landing_quarantine_replay,
     "landing_to_enriched_job": landed_enrichment.landing_to_enriched_job,
     "claim_signals_at_arrival": arrival_signals.claim_signals_at_arrival,
+    "customer_identity_resolution": customer_identity.customer_identity_resolution,
     "fraud_proximity_scores": fraud_proximity.fraud_proximity_scores,
 }
