@@ -21,6 +21,7 @@ from claimflow.plans import (
     enrichment,
     enrichment_refresh,
     exports,
+    fraud_backtest,
     fraud_model,
     fraud_proximity,
     fraud_rings,
@@ -123,5 +124,6 @@ JOBS: dict[str, Job] = {
     "landing_to_enriched_job": landed_enrichment.landing_to_enriched_job,
     "claim_signals_at_arrival": arrival_signals.claim_signals_at_arrival,
     "customer_identity_resolution": customer_identity.customer_identity_resolution,
+    "fraud_model_backtest": fraud_backtest.fraud_model_backtest,
     "fraud_proximity_scores": fraud_proximity.fraud_proximity_scores,
 }
