@@ -20,6 +20,7 @@ from claimflow.plans import (
     development,
     enrichment,
     enrichment_refresh,
+    erasure,
     exports,
     fraud_backtest,
     fraud_model,
@@ -126,4 +127,5 @@ JOBS: dict[str, Job] = {
     "customer_identity_resolution": customer_identity.customer_identity_resolution,
     "fraud_model_backtest": fraud_backtest.fraud_model_backtest,
     "fraud_proximity_scores": fraud_proximity.fraud_proximity_scores,
+    "expired_customer_erasure": erasure.expired_customer_erasure,
 }
