@@ -4,9 +4,11 @@ The alternating large-star / small-star method (Kiveris et al., "Connected
 Components in MapReduce and Beyond", SoCC 2014) converges in O(log^2 n)
 rounds, unlike label propagation, whose rounds grow with the graph diameter.
 Each step is a min-aggregate per node (partial aggregation keeps a node with
-a huge degree cheap) joined back to the node's edges.  Every round's edges
-are checkpointed to the shared checkpoint folder, which cuts the lineage and
-lets a lost executor's work be recomputed from the last round only.
+a huge degree cheap) joined back to the node's edges.  The aggregate is stored
+first, so that adaptive execution can split such a node in the join too: the
+centre of a star has as many edges as its component has nodes.  Every step's
+edges are written to the shared checkpoint folder, which cuts the lineage and
+lets a lost executor's work be recomputed from the last step only.
 
 Node ids are strings; a component's label is its least node id (string order
 by code point).
@@ -17,6 +19,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from claimflow.session import stored
+
 
 def _canonical(edges: DataFrame) -> DataFrame:
     """Edges as (u, v) with v < u, no self-loops, no repeats."""
@@ -32,7 +36,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
     """Link every neighbour larger than u to the least node of u's closed
     neighbourhood."""
     both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-    least = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
+    least = stored(both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m")), "least_neighbours")
     return _canonical(
         both.join(least, "u").filter(F.col("v") > F.col("u")).select(F.col("v").alias("u"), F.col("m").alias("v"))
     )
@@ -40,7 +44,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link u and its smaller neighbours to the least of them."""
-    least = edges.groupBy("u").agg(F.min("v").alias("m"))
+    least = stored(edges.groupBy("u").agg(F.min("v").alias("m")), "least_neighbours")
     linked = edges.join(least, "u")
     return _canonical(
         linked.select(F.col("v").alias("u"), F.col("m").alias("v")).unionByName(
@@ -58,13 +62,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """``(node, component)`` for every node that has an edge.
 
     ``edges`` has string columns ``u`` and ``v``; the component is the least
-    node id in the node's component.  The edge set is checkpointed each round
+    node id in the node's component.  The edge set is written each round
     (requires a checkpoint folder on the session), until a round changes nothing.
     """
-    current = _canonical(edges).checkpoint(eager=True)
+    current = stored(_canonical(edges), "component_edges")
     before, now = None, _fingerprint(current)
     while now != before:
-        current = _small_star(_large_star(current)).checkpoint(eager=True)
+        current = stored(_small_star(stored(_large_star(current), "component_edges")), "component_edges")
         before, now = now, _fingerprint(current)
     nodes = edges.select(F.col("u").alias("node")).unionByName(edges.select(F.col("v").alias("node"))).distinct()
     labels = current.groupBy("u").agg(F.min("v").alias("component"))

@@ -1,9 +1,10 @@
-"""A join to agents or vendors splits an id that many claims have."""
+"""Joins split an id that many rows have."""
 
 import datetime as dt
 
 import pytest
 
+from claimflow.operators.graph import _large_star, connected_components
 from claimflow.plans.claims_view import unified_view
 from claimflow.plans.current import current_agents_of, current_claims_of, current_vendors_of
 from tests.fixtures import claim, claims_frame
@@ -39,3 +40,14 @@ def test_frequent_agent_and_vendor_are_split(spark, small_limits):
     view = unified_view(claims, agents, vendors)
     assert len(view.collect()) == 6000
     assert view._jdf.queryExecution().executedPlan().toString().count("SortMergeJoin(skew=true)") >= 2
+
+
+def test_node_with_many_edges_is_split(spark, small_limits):
+    spokes = [(f"n{i:06d}", "a") for i in range(6000)]
+    chain = [(f"x{i:04d}", f"x{i + 1:04d}") for i in range(100)]
+    edges = spark.createDataFrame(spokes + chain, "u string, v string").repartition(8)
+    linked = _large_star(edges)
+    linked.collect()
+    assert "SortMergeJoin(skew=true)" in linked._jdf.queryExecution().executedPlan().toString()
+    found = connected_components(edges).groupBy("component").count().collect()
+    assert sorted(map(tuple, found)) == [("a", 6001), ("x0000", 101)]
