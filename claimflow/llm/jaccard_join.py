@@ -255,6 +255,6 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
         .select("key", "n", F.coalesce("component", "node").alias("component")),
         "components",
     )
-    # Dealt out once more right before the join, so that adaptive execution can split a huge component.
-    least = grouped.groupBy("component").agg(F.min("key").alias("least")).repartition("component")
+    # Stored tables come to a join undivided, so that adaptive execution can split a huge component.
+    least = stored(grouped.groupBy("component").agg(F.min("key").alias("least")), "names")
     return grouped.join(least, "component").select(F.col("key").alias(key), F.col("n").alias("n_shingles"), F.col("least").alias("component_id"))
