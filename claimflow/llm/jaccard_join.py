@@ -246,7 +246,8 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
     sets = stored(_sets(held, words), "sets")
     regions = placed.join(sets, "row").groupBy("pivot", "i", "j").agg(F.collect_list(F.struct("row", "shingles")).alias("held"))
     links = stored(_links(regions, alike), "links")
-    joined = connected_components(links.select(F.col("u").cast("string").alias("u"), F.col("v").cast("string").alias("v")))
+    # Stored tables come to a join undivided, so that adaptive execution can split what is frequent.
+    joined = stored(connected_components(links.select(F.col("u").cast("string").alias("u"), F.col("v").cast("string").alias("v"))), "joined")
     grouped = stored(
         profiles.select("key", "row", "n", "a", "b")
         .join(classes.select("a", "b", "n", F.col("first.row").alias("node")), ["a", "b", "n"], "left")
@@ -255,6 +256,5 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
         .select("key", "n", F.coalesce("component", "node").alias("component")),
         "components",
     )
-    # Stored tables come to a join undivided, so that adaptive execution can split a huge component.
     least = stored(grouped.groupBy("component").agg(F.min("key").alias("least")), "names")
     return grouped.join(least, "component").select(F.col("key").alias(key), F.col("n").alias("n_shingles"), F.col("least").alias("component_id"))
