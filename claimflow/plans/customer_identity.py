@@ -45,7 +45,9 @@ def near_names(names: DataFrame) -> DataFrame:
     )
     shortened = names.select("POSTAL_CODE", "NODE", F.inline(without))
     shorter = names.select("POSTAL_CODE", F.col("NAME").alias("REST"), F.col("NODE").alias("v"))
-    inserted = shortened.join(shorter, ["POSTAL_CODE", "REST"]).select(F.col("NODE").alias("u"), "v")
+    # Names become many times as large here as the table they are read from, by whose size Spark would
+    # choose to collect and broadcast them.
+    inserted = shortened.join(shorter.hint("merge"), ["POSTAL_CODE", "REST"]).select(F.col("NODE").alias("u"), "v")
     # Names that are equal but for the character at one place: no more of them than there are characters.
     alike = Window.partitionBy("POSTAL_CODE", "AT", "REST")
     replaced = shortened.select(F.col("NODE").alias("u"), F.min("NODE").over(alike).alias("v")).filter("u != v")

@@ -5,7 +5,7 @@ import random
 import unicodedata
 from collections import Counter
 
-from claimflow.plans.customer_identity import resolve_identities
+from claimflow.plans.customer_identity import near_names, resolve_identities
 from tests.fixtures import claim, claims_frame
 
 WHEN = dt.datetime(2024, 1, 1)
@@ -56,3 +56,8 @@ def test_names_two_changes_apart(spark):
     # C swaps two letters, D lives elsewhere, and E is near B only.
     assert resolved(spark, rows) == {("A", "A", 3, 4), ("B", "A", 3, 4), ("E", "A", 3, 4), ("C", "C", 1, 1), ("D", "D", 1, 1), ("F", "F", 1, 1)}
     assert resolved(spark, [(None, "1", "a")]) == set()
+
+
+def test_names_without_a_character_are_not_broadcast(spark, capsys):
+    near_names(spark.createDataFrame([("1", "ann", "a"), ("1", "an", "b")], "POSTAL_CODE string, NAME string, NODE string")).explain()
+    assert "Broadcast" not in capsys.readouterr().out
