@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import heapq
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,11 +16,14 @@ from pyspark.sql import functions as F
 from claimflow.functions.timecols import DAY, epoch_seconds
 from claimflow.operators.claim_windows import FRAME_3D, FRAME_30D, window_signals
 from claimflow.operators.instants import in_force, totals_by_then
-from claimflow.operators.known_frames import blocks_between, blocks_of, untimed
+from claimflow.operators.known_frames import sums_known
 from claimflow.operators.versions import earliest_per_key, validity_intervals
 from claimflow.session import stored, use_utc
 from claimflow.sources.tables import CLAIMS, read_table
 
+#: What is counted in the frames of a claim.
+KNOWN = ("TRANSACTION_ID", "d30_rows", "d30_amt_count", "d30_amt_sum", "d3_rows")
+
 
 def _earliest_known(changes: pd.DataFrame) -> pd.DataFrame:
     """From when on which day was the earliest one with known claims, for one type's days."""
@@ -54,6 +58,41 @@ def earliest_days(changes: DataFrame) -> DataFrame:
     return steps.select("KIND", F.timestamp_micros("AT").alias("SINCE"), "FIRST_DAY")
 
 
+def _known_in_stretch(rows: pd.DataFrame) -> pd.DataFrame:
+    """What the questions among ``rows`` ask about the changes among them."""
+    asking = rows["TRANSACTION_ID"].notna()
+    asked, changes = rows[asking], rows[~asking]
+    at, t = asked["AT"].to_numpy(), asked["T"].to_numpy()
+    values = changes[["SIGN", "AMOUNTS", "AMOUNT"]].to_numpy(np.int64).T
+    known = lambda frame, values: sums_known(changes["AT"].to_numpy(), changes["T"].to_numpy(), values, at, t + frame[0], t + frame[1])
+    month, days = known(FRAME_30D, values), known(FRAME_3D, values[:1])
+    return pd.DataFrame(dict(zip(KNOWN, [asked["TRANSACTION_ID"].to_numpy(), *month, *days])))
+
+
+def frames_known(first: DataFrame, changes: DataFrame) -> DataFrame:
+    """Per claim of ``first`` with a time: rows and amounts in its frames, as known at its ARRIVED_AT.
+
+    A task gets the claims of a type from 30 days at a time.  A frame reaches over two such stretches at most,
+    so a claim asks in one or two of them.
+    """
+    (longest, latest), t = FRAME_30D, F.col("__t")
+    stretch = lambda second: F.floor(second / F.lit(-longest))
+    amount = F.coalesce(F.col("CLAIM_AMOUNT") * F.col("SIGN"), F.lit(0))
+    amounts = F.when(F.col("CLAIM_AMOUNT").isNotNull(), F.col("SIGN")).otherwise(0)
+    none = F.lit(0).cast("long")
+    told = changes.filter(t.isNotNull()).select(
+        "KIND", stretch(t).alias("STRETCH"), F.lit(None).cast("string").alias("TRANSACTION_ID"), F.unix_micros("AT").alias("AT"), t.alias("T"),
+        F.col("SIGN").cast("long").alias("SIGN"), amounts.cast("long").alias("AMOUNTS"), amount.alias("AMOUNT"),
+    )
+    asked = first.filter(t.isNotNull()).select(
+        "KIND", F.explode(F.array_distinct(F.array(stretch(t + longest), stretch(t + latest)))).alias("STRETCH"), "TRANSACTION_ID",
+        F.unix_micros("ARRIVED_AT").alias("AT"), t.alias("T"), none.alias("SIGN"), none.alias("AMOUNTS"), none.alias("AMOUNT"),
+    )
+    schema = ", ".join(f"{c} {'long' if i else 'string'}" for i, c in enumerate(KNOWN))
+    found = told.unionByName(asked).groupBy("KIND", "STRETCH").applyInPandas(_known_in_stretch, schema)
+    return found.groupBy("TRANSACTION_ID").agg(*[F.sum(c).alias(c) for c in KNOWN[1:]])
+
+
 def signals_at_arrival(claims: DataFrame) -> DataFrame:
     """One row per claim with the signals of its first version, from what was loaded up to then."""
     versions = claims.select(
@@ -69,31 +108,10 @@ def signals_at_arrival(claims: DataFrame) -> DataFrame:
 
     turn = lambda at, sign: F.struct(F.col(at).alias("AT"), F.lit(sign).alias("SIGN"))
     changes = held.select("*", F.inline(F.array(turn("SINCE", 1), turn("UNTIL", -1)))).filter("AT IS NOT NULL")
-    key = lambda block: F.struct("KIND", block.alias("BLOCK"))
-    events = changes.select("KIND", "AT", "SIGN", "CLAIM_AMOUNT", F.explode(blocks_of(F.col("__t"))).alias("BLOCK")).withColumn("KEY", key(F.col("BLOCK")))
-
     first = earliest_per_key(held, "TRANSACTION_ID", "SINCE").select("TRANSACTION_ID", F.col("SINCE").alias("ARRIVED_AT"), "KIND", "TXN_DATE_TIME", "__t", "CLAIM_AMOUNT")
-    # The short frame is the end of the long one, so each second is asked for once.
-    (longest, _), (shortest, latest), t = FRAME_30D, FRAME_3D, F.col("__t")
-    part = lambda recent, blocks: F.transform(blocks, lambda b: F.struct(F.lit(recent).alias("RECENT"), b.alias("BLOCK")))
-    parts = F.when(t.isNull(), part(False, F.array(untimed()))).otherwise(
-        F.concat(part(False, blocks_between(t + longest, t + shortest - 1)), part(True, blocks_between(t + shortest, t + latest)))
-    )
-    asked = first.select("*", F.inline(parts)).withColumn("KEY", key(F.col("BLOCK"))).drop("BLOCK")
-    totals = {
-        "ROWS": F.col("SIGN"),
-        "AMOUNTS": F.when(F.col("CLAIM_AMOUNT").isNotNull(), F.col("SIGN")).otherwise(0),
-        "AMOUNT": F.coalesce(F.col("CLAIM_AMOUNT") * F.col("SIGN"), F.lit(0)),
-    }
-    found = totals_by_then(asked, events, "KEY", "ARRIVED_AT", "AT", totals)
-    framed = found.groupBy(*first.columns).agg(
-        F.sum("ROWS").alias("d30_rows"),
-        F.sum("AMOUNTS").alias("d30_amt_count"),
-        F.sum("AMOUNT").alias("d30_amt_sum"),
-        F.sum(F.when(F.col("RECENT"), F.col("ROWS")).otherwise(0)).alias("d3_rows"),
-        # A claim without a time has asked for nothing but the others without one.
-        F.sum("ROWS").alias("__null_time_rows"),
-    )
+    # A claim without a time is compared with the others without one.
+    known = totals_by_then(first.filter("__t IS NULL"), changes.filter("__t IS NULL"), "KIND", "ARRIVED_AT", "AT", {"__null_time_rows": F.col("SIGN")})
+    framed = first.filter("__t IS NOT NULL").join(frames_known(first, changes), "TRANSACTION_ID", "left").unionByName(known, allowMissingColumns=True)
     days = earliest_days(changes.withColumn("DAY", F.floor(F.col("__t") / DAY)))
     dated = in_force(framed, days, "KIND", "ARRIVED_AT", "SINCE").withColumn("__first_t", F.col("FIRST_DAY") * DAY)
     return window_signals(dated).select(

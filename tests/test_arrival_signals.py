@@ -3,10 +3,11 @@
 import datetime as dt
 import random
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from claimflow.operators.claim_windows import claim_window_features
-from claimflow.operators.known_frames import blocks_between, blocks_of
+from claimflow.operators.known_frames import blocks_between, blocks_of, sums_known
 from claimflow.plans.arrival_signals import signals_at_arrival
 from claimflow.plans.current import current_claims_of
 from tests.fixtures import claim, claims_frame
@@ -41,3 +42,13 @@ def test_same_as_the_rules_over_what_was_known(spark):
             if got[r.TRANSACTION_ID].ARRIVED_AT == at:
                 assert [got[r.TRANSACTION_ID][c] for c in columns] == [r[c] for c in columns], r
     assert signals_at_arrival(table.limit(0)).count() == 0
+
+
+def test_sums_of_what_was_known_match_counting():
+    draw = np.random.default_rng(3)
+    for n in (0, 1, 7, 64, 200):
+        at, t, values = draw.integers(0, 40, n), draw.integers(-30, 30, n), draw.integers(-5, 6, (2, n))
+        asked, first = draw.integers(-2, 42, 50), draw.integers(-35, 30, 50)
+        last = first + draw.integers(0, 20, 50)
+        want = [values[:, (at <= a) & (t >= x) & (t <= y)].sum(axis=1) for a, x, y in zip(asked, first, last)]
+        assert (sums_known(at, t, values, asked, first, last) == np.array(want).T).all()
