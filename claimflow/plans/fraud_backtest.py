@@ -22,6 +22,9 @@ AS_THEY_ARE = (
     "EMPLOYMENT_STATUS", "POLICE_REPORT_AVAILABLE", "ANY_INJURY", "NO_OF_FAMILY_MEMBERS",
 )
 _EVERY = "every case"
+#: Traits with as many values as there are agents and vendors; all others have few.
+_NAMES = ("AGENT_ID", "VENDOR_ID")
+_READ = (*AS_THEY_ARE, "INSURANCE_TYPE", "CLAIM_AMOUNT", "PREMIUM_AMOUNT", "TENURE", "INCIDENT_HOUR_OF_THE_DAY")
 
 
 def _traits() -> Column:
@@ -46,13 +49,18 @@ def backtest(cases: DataFrame, claims: DataFrame) -> DataFrame:
     judged = cases.filter("OUTCOME IS NOT NULL").select(
         "CASE_ID", "TRANSACTION_ID", "OPENED_AT", "CLOSED_AT", quarter("OPENED_AT").alias("TEST_QUARTER"), F.when(F.col("OUTCOME") == "FRAUD", 1).otherwise(0).alias("IS_FRAUD")
     )
-    versions = claims.join(judged.select("TRANSACTION_ID").distinct(), "TRANSACTION_ID", "left_semi")
-    seen = lambda rows: in_force(rows, versions, "TRANSACTION_ID", "SEEN_AT", "LOADED_AT").select(*rows.columns, F.inline(_traits()))
-
+    versions = claims.select("TRANSACTION_ID", "LOADED_AT", *_READ).join(judged.select("TRANSACTION_ID").distinct(), "TRANSACTION_ID", "left_semi")
     # A case that was closed before it was opened teaches only what was known at its close.
-    closed = judged.filter("CLOSED_AT IS NOT NULL").select("TRANSACTION_ID", "IS_FRAUD", quarter("CLOSED_AT").alias("CLOSED"), F.least("OPENED_AT", "CLOSED_AT").alias("SEEN_AT"))
+    early = F.col("CLOSED_AT").isNotNull() & ~F.least("OPENED_AT", "CLOSED_AT").eqNullSafe(F.col("OPENED_AT"))
+    asks = judged.withColumns({"CLOSED": quarter("CLOSED_AT"), "ASKS": F.lit(True), "SEEN_AT": F.col("OPENED_AT")})
+    taught = asks.filter(early).withColumns({"ASKS": F.lit(False), "SEEN_AT": F.col("CLOSED_AT")})
+    both = asks.withColumn("CLOSED", F.when(~early, F.col("CLOSED"))).unionByName(taught)
+    # Both learning and scoring read what was known, so it is found once.
+    known = stored(in_force(both, versions, "TRANSACTION_ID", "SEEN_AT", "LOADED_AT"), "known_at_cases")
+
     latest = F.lit(judged.agg(F.max("TEST_QUARTER")).head()[0]).cast("date")
-    per_quarter = seen(closed).groupBy("TRAIT", "VALUE", "CLOSED").agg(F.sum("IS_FRAUD").alias("FRAUDS"), F.count(F.lit(1)).alias("CASES"))
+    lessons = known.filter("CLOSED IS NOT NULL").select("IS_FRAUD", "CLOSED", F.inline(_traits()))
+    per_quarter = lessons.groupBy("TRAIT", "VALUE", "CLOSED").agg(F.sum("IS_FRAUD").alias("FRAUDS"), F.count(F.lit(1)).alias("CASES"))
     later = F.sequence(F.add_months("CLOSED", 3), latest, F.expr("INTERVAL 3 MONTHS"))
     learned = stored(
         per_quarter.filter(F.add_months("CLOSED", 3) <= latest)
@@ -70,12 +78,14 @@ def backtest(cases: DataFrame, claims: DataFrame) -> DataFrame:
         "VALUE",
         (odds(F.col("FRAUDS") + AVERAGE_CASES * rate, F.col("CASES") - F.col("FRAUDS") + AVERAGE_CASES * (1 - rate)) - usual).alias("EVIDENCE"),
     )
-    asked = seen(judged.select("CASE_ID", "TRANSACTION_ID", "TEST_QUARTER", "IS_FRAUD", F.col("OPENED_AT").alias("SEEN_AT")))
-    weighed = (
-        asked.join(stored(evidence, "weighed_evidence"), ["TEST_QUARTER", "TRAIT", "VALUE"], "left")
-        .groupBy("CASE_ID", "TEST_QUARTER", "IS_FRAUD")
-        .agg(F.coalesce(F.sum("EVIDENCE"), F.lit(0.0)).alias("EVIDENCE"))
-    )
+    asked = known.filter("ASKS").select("CASE_ID", "TEST_QUARTER", "IS_FRAUD", F.inline(_traits()))
+    named = F.col("TRAIT").isin(*_NAMES)
+    # The evidence of most traits is small enough to be broadcast. Then a case's traits are added up where the case is.
+    weighed = [
+        asked.filter(some).join(stored(evidence.filter(some), "weighed_evidence"), ["TEST_QUARTER", "TRAIT", "VALUE"], "left").select("CASE_ID", "TEST_QUARTER", "IS_FRAUD", "EVIDENCE")
+        for some in (named, ~named)
+    ]
+    weighed = weighed[0].unionByName(weighed[1]).groupBy("CASE_ID", "TEST_QUARTER", "IS_FRAUD").agg(F.coalesce(F.sum("EVIDENCE"), F.lit(0.0)).alias("EVIDENCE"))
     score = F.when((rate > 0) & (rate < 1), 1 / (1 + F.exp(-(usual + F.col("EVIDENCE")))))
     return weighed.join(overall, "TEST_QUARTER", "left").select(
         "CASE_ID", "TEST_QUARTER", F.coalesce("TRAINING_CASES", F.lit(0)).cast("long").alias("TRAINING_CASES"), "IS_FRAUD", score.alias("SCORE")

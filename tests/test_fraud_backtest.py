@@ -2,6 +2,8 @@
 
 from pyspark.sql import functions as F
 
+from claimflow.operators.instants import in_force
+from claimflow.plans import fraud_backtest
 from claimflow.plans.fraud_backtest import backtest, fraud_model_backtest, ranking_report
 from claimflow.sources.tables import CLAIMS, INVESTIGATIONS, read_table
 
@@ -32,3 +34,11 @@ def test_no_hindsight(spark, tables_small):
     got = scores(backtest(changed, claims.filter(F.col("LOADED_AT") < then)))
     assert got and got == scores(backtest(cases, claims))
     assert backtest(cases.limit(0), claims).count() == 0
+
+
+def test_known_facts_are_found_once_and_without_names(spark, tables_small, monkeypatch):
+    asked = []
+    monkeypatch.setattr(fraud_backtest, "in_force", lambda *args: asked.append(args[1].columns) or in_force(*args))
+    backtest(*(read_table(spark, tables_small, name) for name in (INVESTIGATIONS, CLAIMS)))
+    assert len(asked) == 1 and "AGENT_ID" in asked[0]
+    assert not {"CUSTOMER_NAME", "ADDRESS_LINE1", "POLICY_NUMBER"} & set(asked[0])
