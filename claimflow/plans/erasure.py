@@ -40,12 +40,14 @@ def customers_to_keep(claims: DataFrame, landing: DataFrame, cases: DataFrame, c
     return recent.unionByName(investigated).unionByName(landed).filter(F.col(CUSTOMER).isNotNull()).distinct()
 
 
-def without_identities(claims: DataFrame, kept: DataFrame) -> DataFrame:
+def without_identities(claims: DataFrame, kept: DataFrame, cutoff: str) -> DataFrame:
     """``claims`` with the identity columns null where the customer isn't in ``kept``.  Claims without a
-    CUSTOMER_ID stay as they are."""
-    known = claims.join(kept.withColumn("__kept", F.lit(True)), CUSTOMER, "left")
-    stays = F.col("__kept") | F.col(CUSTOMER).isNull()
-    return known.withColumns({c: F.when(stays, F.col(c)) for c in IDENTITY}).select(*claims.columns)
+    CUSTOMER_ID stay as they are, and so do claims since the cutoff, whose customers are all kept: only
+    the others are looked up."""
+    settled = _since("LOADED_AT", cutoff) | F.col(CUSTOMER).isNull()
+    known = claims.filter(~settled).join(kept.withColumn("__kept", F.lit(True)), CUSTOMER, "left")
+    erased = known.withColumns({c: F.when(F.col("__kept"), F.col(c)) for c in IDENTITY}).select(*claims.columns)
+    return claims.filter(settled).unionByName(erased)
 
 
 def landing_without_identities(landing: DataFrame, kept: DataFrame, cutoff: str) -> DataFrame:
@@ -60,7 +62,7 @@ def erase_expired_customers(claims: DataFrame, landing: DataFrame, cases: DataFr
     """Write both tables without the identities of expired customers as ``<name>.parquet`` in ``output_dir``."""
     # Written, so that the join can split a customer with very many claims; removed, since these customers expire too.
     with stored_for_now(customers_to_keep(claims, landing, cases, cutoff), "customers_to_keep") as kept:
-        without_identities(claims, kept).write.parquet(join_path(output_dir, f"{CLAIMS}.parquet"))
+        without_identities(claims, kept, cutoff).write.parquet(join_path(output_dir, f"{CLAIMS}.parquet"))
         landing_without_identities(landing, kept, cutoff).write.parquet(join_path(output_dir, f"{LANDING}.parquet"))
 
 

@@ -8,7 +8,7 @@ import zipfile
 import pytest
 
 from claimflow.plans.enrichment import SIGNALS, enrich
-from claimflow.plans.erasure import IDENTITY, erase_expired_customers, expired_customer_erasure
+from claimflow.plans.erasure import IDENTITY, erase_expired_customers, expired_customer_erasure, without_identities
 from claimflow.session import fresh_dir, shared_dir
 from claimflow.sources.landing import DAMAGED
 from claimflow.sources.tables import AGENTS, CLAIMS, INVESTIGATIONS, LANDING, VENDORS, read_table
@@ -156,3 +156,10 @@ def test_no_ids_are_left_behind(spark, tables_small):
     expired_customer_erasure(spark, tables_small)
     folder = spark._jvm.org.apache.hadoop.fs.Path(f"{shared_dir(spark)}/claimflow/customers_to_keep")
     assert len(folder.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(folder)) == 0
+
+
+def test_claims_since_the_cutoff_are_not_looked_up(spark):
+    old, new = dt.datetime(2022, 12, 31), dt.datetime(2023, 1, 1)
+    claims = claims_frame(spark, [claim("T1", old, 1, loaded=old), claim("T2", old, 2, loaded=new), claim("T3", old, 3, loaded=old, CUSTOMER_ID=None)])
+    got = without_identities(claims, spark.createDataFrame([], "CUSTOMER_ID string"), CUTOFF)
+    assert {r.TRANSACTION_ID: (r.CUSTOMER_ID, r.CITY) for r in got.collect()} == {"T1": (None, None), "T2": ("CU1", "Town"), "T3": (None, "Town")}
