@@ -22,11 +22,16 @@ from claimflow.operators import rules
 from claimflow.operators.claim_windows import claim_window_features
 from claimflow.operators.trailing import join_on_keys
 from claimflow.plans.current import current_claims
-from claimflow.session import fresh_dir, stored, use_utc
+from claimflow.session import fresh_dir, stored, stored_for_now, use_utc
 
 KEY_VARIABLE = "CLAIMFLOW_SHARE_KEY"
 LEAST_CUSTOMERS = 5
 PROFILE = ["AGE_BAND", "STATE", "EMPLOYMENT_STATUS"]
+#: What a release is made from.
+READ = [
+    "TRANSACTION_ID", "CUSTOMER_ID", "AGENT_ID", "TXN_DATE_TIME", "AGE", "STATE", "EMPLOYMENT_STATUS", "INSURANCE_TYPE",
+    "CLAIM_AMOUNT", "CLAIM_STATUS", "INCIDENT_SEVERITY", "RISK_SEGMENTATION",
+]
 
 
 def share_key() -> bytes:
@@ -78,6 +83,9 @@ def claims_deidentified_share(spark: SparkSession, tables_dir: str, output_path:
     """Write the release as Parquet and return it read back."""
     use_utc(spark)
     out = output_path or fresh_dir(spark, "claims_deidentified_share")
-    released = deidentified(current_claims(spark, tables_dir), key or share_key())
-    released.write.mode("errorifexists").parquet(out)
+    # Windows, profiles and the release itself read the claims. They name customers, so they don't stay.
+    with stored_for_now(current_claims(spark, tables_dir).select(*READ), "claims_to_release") as claims:
+        released = deidentified(claims, key or share_key())
+        # Tokens are hex digits, which take half the space in this format.
+        released.write.mode("errorifexists").option("compression", "zstd").parquet(out)
     return spark.read.schema(released.schema).parquet(out)

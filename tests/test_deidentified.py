@@ -6,6 +6,7 @@ import hmac
 import pytest
 from pyspark.sql import functions as F
 
+from claimflow.plans import deidentified as module
 from claimflow.plans.deidentified import PROFILE, claims_deidentified_share, deidentified, share_key, tokens
 from tests.fixtures import claim, claims_frame
 
@@ -42,3 +43,12 @@ def test_keys(spark, monkeypatch, tables_small):
     monkeypatch.setenv("CLAIMFLOW_SHARE_KEY", "made up for this test")
     once, again = (claims_deidentified_share(spark, tables_small) for _ in range(2))
     assert once.exceptAll(again).count() == 0 and once.count() > 1000
+
+
+def test_claims_are_merged_once_and_do_not_stay(spark, tables_small, monkeypatch):
+    seen = []
+    monkeypatch.setattr(module, "deidentified", lambda claims, key: seen.append(claims) or deidentified(claims, key))
+    assert claims_deidentified_share(spark, tables_small, key=KEY).count() > 1000
+    assert "Window" not in seen[0]._jdf.queryExecution().toString()
+    with pytest.raises(Exception, match="FILE_NOT_EXIST|does not exist|PATH_NOT_FOUND"):
+        seen[0].collect()
