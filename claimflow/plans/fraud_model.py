@@ -19,11 +19,11 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimflow.plans.current import current_claims
+from claimflow.plans.current import current_claims, current_claims_of
 from claimflow.plans.investigations import claim_labels, claims_with_rule_flags
 from claimflow.plans.reports import clean_insurance_type
 from claimflow.session import fresh_dir, join_path, stored, use_utc
-from claimflow.sources.tables import AGENTS, INVESTIGATIONS, read_table
+from claimflow.sources.tables import AGENTS, CLAIMS, INVESTIGATIONS, read_table
 
 CATEGORICAL = (
     "TYPE",
@@ -174,6 +174,9 @@ def fraud_score_batch(
 
 # --- anomaly clusters -------------------------------------------------------------
 
+#: Deliveries per task, since clustering keeps each task's claims in memory and reads them many times.
+CLUSTERED_PER_TASK = 200_000
+
 
 def claim_amount_anomaly_clusters(
     spark: SparkSession, tables_dir: str, k: int = 8, anomaly_quantile: float = 0.99, seed: int = 7
@@ -187,9 +190,10 @@ def claim_amount_anomaly_clusters(
     distances (an approximate quantile, one pass).
     """
     use_utc(spark)
-    from claimflow.plans.current import current_claims
-
-    claims = current_claims(spark, tables_dir)
+    deliveries = read_table(spark, tables_dir, CLAIMS)
+    tasks = deliveries.count() // CLUSTERED_PER_TASK + 1
+    # Dealt by id, as finding the current version needs it: no other shuffle follows.
+    claims = current_claims_of(deliveries.repartition(tasks, "TRANSACTION_ID"))
     hour = F.hour("TXN_DATE_TIME").cast("double")
     dow = F.dayofweek("TXN_DATE_TIME").cast("double")
     two_pi = 6.283185307179586
