@@ -52,12 +52,39 @@ NUMERIC = (
     "AGENT_CLAIMS",
     "AGENT_TENURE_DAYS",
 )
+#: What the features take from a claim.
+CLAIM_COLUMNS = (
+    "TRANSACTION_ID",
+    "CUSTOMER_ID",
+    "AGENT_ID",
+    "INSURANCE_TYPE",
+    "TXN_DATE_TIME",
+    "CLAIM_AMOUNT",
+    "PREMIUM_AMOUNT",
+    "STATE",
+    "INCIDENT_STATE",
+    "RISK_SEGMENTATION",
+    "INCIDENT_SEVERITY",
+    "CLAIM_STATUS",
+    "AUTHORITY_CONTACTED",
+    "EMPLOYMENT_STATUS",
+    "AGE",
+    "TENURE",
+    "NO_OF_FAMILY_MEMBERS",
+    "POLICE_REPORT_AVAILABLE",
+    "ANY_INJURY",
+    "INCIDENT_HOUR_OF_THE_DAY",
+)
+
 
+def claim_features(spark: SparkSession, tables_dir: str, only: DataFrame | None = None) -> DataFrame:
+    """One feature row per current claim (nulls filled, categories cleaned).
 
-def claim_features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One feature row per current claim (nulls filled, categories cleaned)."""
-    flagged = claims_with_rule_flags(spark, tables_dir)
-    claims = current_claims(spark, tables_dir)
+    With ``only``, just for the claims with its TRANSACTION_IDs; what is counted is counted over all claims.
+    """
+    # Stored, since the flags, their windows and both counts all read the current claims.
+    claims = stored(current_claims(spark, tables_dir).select(*CLAIM_COLUMNS), "feature_claims")
+    flagged = claims_with_rule_flags(spark, tables_dir, claims, only)
     customers = claims.groupBy("CUSTOMER_ID").agg(
         F.count(F.lit(1)).alias("CUSTOMER_CLAIMS"), F.countDistinct("INSURANCE_TYPE").alias("CUSTOMER_TYPES")
     )
@@ -110,7 +137,7 @@ def train_fraud_model(
     labels = claim_labels(read_table(spark, tables_dir, INVESTIGATIONS)).select(
         "TRANSACTION_ID", F.col("IS_FRAUD").cast("double").alias("LABEL")
     )
-    features = claim_features(spark, tables_dir) if features is None else features
+    features = claim_features(spark, tables_dir, labels) if features is None else features
     # Written once to the shared checkpoint folder: every pipeline stage reads
     # it instead of recomputing the windowed features.
     labeled = features.join(labels, "TRANSACTION_ID", "inner").checkpoint(eager=True)
@@ -162,7 +189,7 @@ def fraud_score_batch(
     use_utc(spark)
     root = fresh_dir(spark, "fraud_score_batch")
     # Features of every current claim, computed once for training and scoring.
-    features = claim_features(spark, tables_dir).checkpoint(eager=True)
+    features = stored(claim_features(spark, tables_dir), "claim_features")
     if model_path is None:
         model_path = join_path(root, "model")
         train_fraud_model(spark, tables_dir, model_path, features=features)

@@ -66,11 +66,18 @@ def agent_fraud_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
 RULE_FLAGS = ("SUSPICIOUS", "COLOCATION", "CLAIM_DEVIATION", "ELIGIBLE_FOR_DISCOUNT")
 
 
-def claims_with_rule_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Current claims with the four rule flags (deviation over all current claims)."""
-    claims = current_claims(spark, tables_dir)
+def claims_with_rule_flags(
+    spark: SparkSession, tables_dir: str, claims: DataFrame | None = None, only: DataFrame | None = None
+) -> DataFrame:
+    """Current claims with the four rule flags (deviation over all current claims).
+
+    ``claims`` are the current claims if the caller has them already; ``only`` has the TRANSACTION_IDs to
+    flag if not all are wanted.
+    """
+    claims = current_claims(spark, tables_dir) if claims is None else claims
+    wanted = claims if only is None else claims.join(only, "TRANSACTION_ID", "left_semi")
     agent_state = current_agents(spark, tables_dir).select("AGENT_ID", F.col("STATE").alias("AGENT_STATE"))
-    flagged = claim_window_features(claims.withColumnRenamed("STATE", "CUSTOMER_STATE"))
+    flagged = claim_window_features(wanted.withColumnRenamed("STATE", "CUSTOMER_STATE"), context=claims)
     return (
         flagged.join(stored(agent_state, "agent_states"), "AGENT_ID", "left")
         .withColumn("SUSPICIOUS", rules.suspicious())
