@@ -19,7 +19,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimflow.plans.current import current_claims, current_claims_of
+from claimflow.operators.merge import keep_first_of_few
+from claimflow.plans.current import current_claims_of
 from claimflow.plans.investigations import claim_labels, claims_with_rule_flags
 from claimflow.plans.reports import clean_insurance_type
 from claimflow.session import fresh_dir, join_path, stored, use_utc
@@ -83,7 +84,9 @@ def claim_features(spark: SparkSession, tables_dir: str, only: DataFrame | None
     With ``only``, just for the claims with its TRANSACTION_IDs; what is counted is counted over all claims.
     """
     # Stored, since the flags, their windows and both counts all read the current claims.
-    claims = stored(current_claims(spark, tables_dir).select(*CLAIM_COLUMNS), "feature_claims")
+    deliveries = read_table(spark, tables_dir, CLAIMS).select(*CLAIM_COLUMNS, "LOADED_AT")
+    current = keep_first_of_few(deliveries, ["TRANSACTION_ID"], [F.col("LOADED_AT").desc_nulls_last()])
+    claims = stored(current.select(*CLAIM_COLUMNS), "feature_claims")
     flagged = claims_with_rule_flags(spark, tables_dir, claims, only)
     customers = claims.groupBy("CUSTOMER_ID").agg(
         F.count(F.lit(1)).alias("CUSTOMER_CLAIMS"), F.countDistinct("INSURANCE_TYPE").alias("CUSTOMER_TYPES")
